@@ -1,0 +1,24 @@
+"""Reusing an intermediate table across several passes without recomputing it."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+from fundlens.session import ensure_checkpoint_dir
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return a DataFrame read from a reliable checkpoint.
+
+    The checkpoint lives in the session's shared checkpoint folder, so a lost executor
+    does not lose it, and it cuts the lineage for the passes that follow. The table is
+    persisted while the checkpoint is written, so it is computed only once.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+    return out
