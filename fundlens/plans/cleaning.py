@@ -9,7 +9,7 @@ from fundlens.operators import cleaning as clean_ops
 from fundlens.operators import describe as desc_ops
 from fundlens.plans.panel import holdings_panel
 from fundlens.plans.reference_sql import CLEAN, with_ctes
-from fundlens.plans.reuse import materialize
+from fundlens.reuse import materialize
 
 
 def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from fundlens.operators import exposures as exp_ops
 from fundlens.operators import ols
 from fundlens.plans.cleaning import clean_panel
 from fundlens.plans.reference_sql import EXPOSURE, with_ctes
-from fundlens.plans.reuse import materialize
+from fundlens.reuse import materialize
 from fundlens.plans.returns import factor_loadings
 
 ATTRIBUTION_TERMS = ["(Intercept)"] + exp_ops.ATTRIBUTION_XS

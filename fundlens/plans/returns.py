@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.operators import describe as desc_ops
 from fundlens.operators import returns as ret_ops
 from fundlens.plans.reference_sql import RETURNS, with_ctes
-from fundlens.plans.reuse import materialize
+from fundlens.reuse import materialize
 from fundlens.sources.tables import read_table
 
 
