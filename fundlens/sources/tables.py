@@ -107,3 +107,17 @@ def input_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _scan_sql_part(name: str, schema: T.StructType) -> str:
+    parts = []
+    for f in schema.fields:
+        missing = (f'"{f.name}" IS NULL OR isnan("{f.name}")'
+                   if isinstance(f.dataType, T.DoubleType) else f'"{f.name}" IS NULL')
+        parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, "
+                     f"count(*) AS rows, count(*) FILTER (WHERE {missing}) AS nulls FROM {name}")
+    return "\nUNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB) for the input scan: rows and missing values per declared column.
+INPUT_SCAN_SQL = "\nUNION ALL ".join(_scan_sql_part(n, s) for n, s in SCHEMAS.items())
