@@ -87,21 +87,22 @@ def holdings_panel(positions: DataFrame, changes: DataFrame, rates: DataFrame,
     Means: ``eps_diff`` to 3 decimals, amounts and ``asset`` to whole units, ties away
     from zero. Only fund-quarters holding at least one matched security whose market
     differs from ``home_code`` are kept. That test counts matches that have no rate,
-    so the rate join is a left join here: unrated matches feed the test but no mean,
-    and a group is kept only if it has a rated row (the inner-join result).
+    so the rate join is a left join here: unmatched rows feed the test but no mean, and
+    a group is kept only if a rate row matched (the inner-join result; a matched rate
+    may itself be missing, which makes the converted means missing).
     """
     matched = match_forecasts(positions, changes)
     rate = rates.select(F.col("datadate").alias("rdate"), F.col("tocurd").alias("curcode"),
-                        "usd_to_currency_rate")
+                        "usd_to_currency_rate", F.lit(True).alias("__rate_row"))
     rated = matched.join(F.broadcast(rate), ["rdate", "curcode"], "left")
     r = F.col("usd_to_currency_rate")
-    has_rate = r.isNotNull()
+    has_rate = F.col("__rate_row").isNotNull()
     grouped = (rated.groupBy("fundno", "rdate", "market").agg(
         F.avg(F.col("eps_diff") / r).alias("eps_diff"),
         F.avg(F.col("amt") / r).alias("amt"),
         F.avg(F.col("chg_amt") / r).alias("chg_amt"),
         F.avg(F.when(has_rate, F.col("assets"))).alias("asset"),
-        F.count(r).alias("__rated"),
+        F.count_if(has_rate).alias("__rated"),
         F.max(F.coalesce(F.col("market") != home_code, F.lit(False))).alias("__foreign")))
     fq = Window.partitionBy("fundno", "rdate")
     kept = (grouped.withColumn("__fq_foreign", F.max("__foreign").over(fq))
