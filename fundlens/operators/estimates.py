@@ -1,11 +1,11 @@
 """Consensus forecast operators: the input filter, the nearest snapshot per fiscal
 period and the change from one period's forecast to the next.
 
-Both window steps partition by ``cusip``. The snapshot pick (per ticker, cusip and
-period) and the lag (per cusip) can therefore share a single hash exchange on
-``cusip``: the plan shuffles the filtered estimates once and sorts twice within
-partitions. A security's rows are bounded by its periods and snapshots, so partitions
-by ``cusip`` are not skewed by how many funds hold it.
+Plan shape. The snapshot pick is a top-1 per ``(ticker, cusip, fpedats)``; Spark plans
+it as a partial ``WindowGroupLimit`` before the shuffle and a final one after, so
+repeated rows and revisions of one key shrink map-side and no key, however hot, sends
+its raw rows to one task. The lag then shuffles by ``cusip`` only the picked rows, at
+most one per ticker and fiscal period of a security.
 """
 
 from __future__ import annotations
@@ -45,19 +45,17 @@ def filter_eps_estimates(estimates: DataFrame, start: dt.date = STUDY_START,
         & in_window("fpedats", start, end))
 
 
-def nearest_snapshot(filtered: DataFrame, keys=("ticker", "cusip", "fpedats"),
-                     prepartitioned: bool = False) -> DataFrame:
+def nearest_snapshot(filtered: DataFrame, keys=("ticker", "cusip", "fpedats")) -> DataFrame:
     """Per ``keys``, the row whose snapshot is nearest the period end.
 
     All snapshots precede the period end, so the nearest is the latest. Ties on
     ``statpers`` go to the lowest ``fpi``, then ``curcode``, then ``meanest``, with
     NULLs last. A NULL ticker groups with other NULL tickers of that security.
     """
-    df = filtered if prepartitioned else filtered.repartition("cusip")
     w = Window.partitionBy(*keys).orderBy(
         F.col("statpers").desc(), F.col("fpi").asc_nulls_last(),
         F.col("curcode").asc_nulls_last(), F.col("meanest").asc_nulls_last())
-    return (df.withColumn("__rn", F.row_number().over(w))
+    return (filtered.withColumn("__rn", F.row_number().over(w))
             .where(F.col("__rn") == 1)
             .select(*SNAPSHOT_COLUMNS))
 
@@ -86,8 +84,7 @@ def eps_forecast_change(estimates: DataFrame, start: dt.date = STUDY_START,
     Columns: ``cusip, ticker, fpedats, curcode, market, eps_diff``; ``market`` is the
     forecast currency.
     """
-    filtered = filter_eps_estimates(estimates, start, end).repartition("cusip")
-    snaps = nearest_snapshot(filtered, prepartitioned=True)
+    snaps = nearest_snapshot(filter_eps_estimates(estimates, start, end))
     diffs = lag_difference(snaps)
     return diffs.select("cusip", "ticker", "fpedats", "curcode",
                         F.col("curcode").alias("market"), "eps_diff")
