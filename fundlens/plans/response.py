@@ -15,10 +15,16 @@ from fundlens.reuse import materialize
 
 OUTCOME = "chg_amt"
 COLUMNS = [OUTCOME] + fe.RESPONSE_TERMS
+# Above this many report dates the dense date-by-date system of the exact method is
+# replaced by alternating demeaning.
+MAX_EXACT_DATES = 2000
 
 
-def _absorbed(spark: SparkSession, data_dir: str, method: str = "exact"):
+def _absorbed(spark: SparkSession, data_dir: str, method: str = "auto"):
     sample = materialize(fe.response_sample(clean_panel(spark, data_dir)))
+    if method == "auto":
+        dates = sample.select("rdate").distinct().count()
+        method = "exact" if dates <= MAX_EXACT_DATES else "alternating"
     if method == "exact":
         resid, info = fe.absorb_exact(sample, COLUMNS)
     else:
@@ -40,7 +46,7 @@ def _term_table(spark: SparkSession, fit: dict, se_key: str, df_resid) -> DataFr
                      F.lit(fit["nobs"]).cast("bigint").alias("nobs"))
 
 
-def response_fit(spark: SparkSession, data_dir: str, method: str = "exact") -> dict:
+def response_fit(spark: SparkSession, data_dir: str, method: str = "auto") -> dict:
     """The fitted regression as a dict of estimates, errors and fit statistics."""
     sample, resid, info = _absorbed(spark, data_dir, method)
     return fe.fit_absorbed(resid, sample, OUTCOME, fe.RESPONSE_TERMS, info, cluster="rdate")
