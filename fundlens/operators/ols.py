@@ -151,6 +151,12 @@ def fit_ols(df: DataFrame, keys, y: str, xs, tol: float = COLLINEAR_TOL) -> Data
             out = []
             for r in pdf.to_dict("records"):
                 n = int(r["__n"])
+                if n == 0:
+                    rec = {kk: r[kk] for kk in keys}
+                    rec.update(nobs=0, rank=0, rss=None, tss=None, df_resid=0,
+                               coef=[None] * (k + 1), se=[None] * (k + 1))
+                    out.append(rec)
+                    continue
                 cov = np.zeros((k + 1, k + 1))
                 for i in range(k + 1):
                     for j in range(i, k + 1):

@@ -238,3 +238,12 @@ def test_collinear_regressor_is_null(spark):
     X = np.column_stack([np.ones(50), x1, [r_[2] for r_ in rows]])
     b, *_ = np.linalg.lstsq(X, [r_[3] for r_ in rows], rcond=None)
     np.testing.assert_allclose([r.coef[0], r.coef[1], r.coef[3]], b, rtol=1e-9)
+
+
+def test_pooled_fit_over_no_rows(spark):
+    df = spark.createDataFrame([], "x double, y double")
+    fit = ols.fit_ols(df, [], "y", ["x"])
+    terms = ols.coefficient_table(fit, [], ["(Intercept)", "x"]).collect()
+    assert [(t.estimate, t.nobs) for t in terms] == [(None, 0), (None, 0)]
+    stats = ols.fit_statistics(fit, [], 1).first()
+    assert stats.nobs == 0 and stats.r2 is None and stats.f_p_value is None
