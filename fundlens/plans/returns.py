@@ -73,3 +73,29 @@ def fund_regression_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_loadings_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fund fit statistics of the four-factor regression."""
     return ret_ops.fund_loadings_fit(factor_fits(spark, data_dir))
+
+
+def factor_preview(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """The first ``n`` factor months of the study window by effective date: the factor
+    columns the study fetches (``dateff mktrf smb hml rf umd``), for a quick look."""
+    from fundlens.functions.expressions import in_window
+    factors = read_table(spark, data_dir, "factors").where(in_window("date"))
+    return factors.select("dateff", "mktrf", "smb", "hml", "rf", "umd").orderBy("dateff").limit(n)
+
+
+FACTOR_PREVIEW_SQL = with_ctes(*RETURNS, select="""
+SELECT dateff, mktrf, smb, hml, rf, umd FROM fac
+WHERE date BETWEEN DATE '2015-01-01' AND DATE '2024-12-31'
+ORDER BY dateff LIMIT 6""")
+
+
+def returns_preview(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """The first ``n`` fund-month returns of the link bridge by fund, date and return
+    (missing returns first), for a quick look."""
+    from pyspark.sql import functions as F
+    return (returns_bridge(spark, data_dir)
+            .orderBy("fundno", "caldt", F.col("mret").asc_nulls_first()).limit(n))
+
+
+RETURNS_PREVIEW_SQL = with_ctes(*RETURNS, select="""
+SELECT * FROM bridge ORDER BY fundno, caldt, mret ASC NULLS FIRST LIMIT 6""")

@@ -22,6 +22,8 @@ CASES = [
     (returns.monthly_factor_match, returns.MONTHLY_FACTOR_MATCH_SQL),
     (returns.excess_returns, returns.EXCESS_RETURNS_SQL),
     (returns.excess_return_summary, returns.EXCESS_RETURN_SUMMARY_SQL),
+    (returns.factor_preview, returns.FACTOR_PREVIEW_SQL),
+    (returns.returns_preview, returns.RETURNS_PREVIEW_SQL),
     (exposures.fund_quarter_sums, exposures.FUND_QUARTER_SUMS_SQL),
     (exposures.fund_exposures, exposures.FUND_EXPOSURES_SQL),
     (exposures.intl_share_trend, exposures.INTL_SHARE_TREND_SQL),
