@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.reuse import spread
 from fundlens.functions.expressions import (STUDY_END, STUDY_START, in_window,
                                             position_value, round_half_away)
 
@@ -35,9 +36,9 @@ def position_values(holdings: DataFrame, start: dt.date = STUDY_START,
     Keeps rows with a price, a file date in the window and ``country`` exactly equal to
     ``country``; repeated rows and amended filings all stay.
     """
-    return (holdings
-            .where(F.col("prc").isNotNull() & in_window("fdate", start, end)
-                   & (F.col("country") == country))
+    kept = holdings.where(F.col("prc").isNotNull() & in_window("fdate", start, end)
+                          & (F.col("country") == country))
+    return (spread(kept, "cusip", "rdate")
             .select("rdate", "fundno", "cusip", "assets",
                     position_value("shares", "prc").alias("amt"),
                     position_value("change", "prc").alias("chg_amt")))

@@ -22,3 +22,20 @@ def materialize(df: DataFrame) -> DataFrame:
     finally:
         df.unpersist()
     return out
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over the session's cores, but only when its scan
+    yields fewer splits than that.
+
+    A large input already arrives in many splits and is returned unchanged, with no
+    shuffle added; an input stored as a single unsplittable block would otherwise run
+    all of its per-row work in one task. Partitioning on the next join's keys lets that
+    join reuse the distribution. A stream is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
