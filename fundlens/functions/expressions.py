@@ -93,7 +93,7 @@ def day_distance(a, b) -> Column:
     return F.abs(F.datediff(col_of(a), col_of(b)))
 
 
-def nan_to_null_col(c) -> Column:
+def nan_to_null(c) -> Column:
     """NULL where the value is NaN, otherwise the value."""
     c = col_of(c)
     return F.when(~F.isnan(c), c)

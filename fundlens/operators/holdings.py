@@ -26,8 +26,6 @@ from fundlens.functions.expressions import (STUDY_END, STUDY_START, in_window,
 HOME_COUNTRY = "UNITED STATES"
 HOME_MARKET_CODE = "US"
 
-PANEL_COLUMNS = ["fundno", "rdate", "market", "eps_diff", "amt", "chg_amt", "asset"]
-
 
 def position_values(holdings: DataFrame, start: dt.date = STUDY_START,
                     end: dt.date = STUDY_END, country: str = HOME_COUNTRY) -> DataFrame:

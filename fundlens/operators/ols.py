@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from fundlens.functions.distributions import t_two_sided_p
 
 COLLINEAR_TOL = 1e-10
-INTERCEPT = "(Intercept)"
 
 
 def _pair_name(i: int, j: int) -> str:

@@ -136,12 +136,7 @@ PANEL_PREVIEW_SQL = with_ctes(
     *PANEL, select="SELECT * FROM raw_panel ORDER BY fundno, rdate, market LIMIT 6")
 
 
-def first_rows(df: DataFrame, order, n: int = 6) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order``."""
-    return df.orderBy(*order).limit(n)
-
-
 __all__ = ["eps_filtered_estimates", "eps_consensus_snapshot", "eps_forecast_change",
            "usd_cross_rates", "position_values", "foreign_fund_quarters",
            "foreign_fund_quarters_usd", "matched_positions", "holdings_panel",
-           "holdings_panel_sql", "panel_preview", "first_rows"]
+           "holdings_panel_sql", "panel_preview"]

@@ -131,10 +131,6 @@ def holdings_panel_incremental(spark: SparkSession, data_dir: str, out_dir: str
     return stored.select(*PANEL_SCHEMA.fieldNames())
 
 
-STUDY_SCHEMA = ("model string, term string, estimate double, std_error double, "
-                "t_value double, p_value double, nobs bigint")
-
-
 def study_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole study from the seven raw inputs to both coefficient tables.
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlens.functions.expressions import nan_to_null
 from fundlens.sources.schemas import SCHEMAS
 
 
@@ -43,11 +44,6 @@ def _castable(source: T.DataType, target: T.DataType) -> bool:
     return False
 
 
-def nan_to_null(col: Column) -> Column:
-    """NULL where the value is NaN, otherwise the value."""
-    return F.when(~F.isnan(col), col)
-
-
 def conform(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFrame:
     """Select, cast and clean ``df`` to ``schema``; raise on a missing or bad column."""
     present = {f.name: f.dataType for f in df.schema.fields}
