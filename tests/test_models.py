@@ -124,6 +124,12 @@ def test_exact_absorption_on_unbalanced_panel(spark):
     slope = (pdf.x * pdf.y).sum() / (pdf.x ** 2).sum()
     assert math.isclose(slope, 2.0, rel_tol=1e-12)
     assert info["components"] == 1 and info["funds"] == 3 and info["dates"] == 3
+    raw = sample.toPandas()
+    cols = raw[["x", "y"]]
+    once = (cols - raw.groupby("fundno")[["x", "y"]].transform("mean")
+            - raw.groupby("rdate")[["x", "y"]].transform("mean") + cols.mean())
+    wrong = (once.x * once.y).sum() / (once.x ** 2).sum()
+    assert math.isclose(wrong, 2.426357, rel_tol=1e-6)
 
 
 def test_alternating_fails_when_not_converged(spark):

@@ -247,3 +247,25 @@ def test_pooled_fit_over_no_rows(spark):
     assert [(t.estimate, t.nobs) for t in terms] == [(None, 0), (None, 0)]
     stats = ols.fit_statistics(fit, [], 1).first()
     assert stats.nobs == 0 and stats.r2 is None and stats.f_p_value is None
+
+
+def test_home_code_selects_foreign_fund_quarters(spark):
+    from fundlens.operators import holdings
+    q = D(2020, 3, 31)
+    pos = spark.createDataFrame(
+        [(q, 1, "00000001", 10.0, 100.0, 5.0), (q, 2, "00000001", 20.0, 100.0, 5.0),
+         (q, 2, "00000002", 20.0, 200.0, 5.0)],
+        "rdate date, fundno bigint, cusip string, assets double, amt double, chg_amt double")
+    changes = spark.createDataFrame(
+        [("00000001", "A", q, "USD", "USD", 0.1), ("00000002", "B", q, "EUR", "EUR", 0.2)],
+        "cusip string, ticker string, fpedats date, curcode string, market string, eps_diff double")
+    us = {r.fundno for r in holdings.foreign_fund_quarters(pos, changes, "US").collect()}
+    usd = {r.fundno for r in holdings.foreign_fund_quarters(pos, changes, "USD").collect()}
+    assert us == {1, 2} and usd == {2}
+    rates = spark.createDataFrame([(q, "USD", 1.0), (q, "EUR", 0.5)],
+                                  "datadate date, tocurd string, usd_to_currency_rate double")
+    rows = holdings.matched_positions(pos, changes, rates, "USD").collect()
+    assert sorted((r.fundno, r.cusip) for r in rows) == [(2, "00000001"), (2, "00000002")]
+    panel = {(r.fundno, r.market): r for r in holdings.holdings_panel(pos, changes, rates).collect()}
+    assert set(panel) == {(1, "USD"), (2, "USD"), (2, "EUR")}
+    assert panel[(2, "EUR")].amt == 400.0 and panel[(2, "EUR")].eps_diff == 0.4
