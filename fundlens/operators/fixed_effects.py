@@ -150,12 +150,18 @@ def absorb_exact(sample: DataFrame, columns, fund: str = "fundno", date: str = "
         fund, date, *keep, *[(F.col(c) - F.col(f"__g_{c}")).alias(c) for c in cols])
     resid = shifted.select(fund, date, *keep,
                            *[(F.col(c) - F.avg(c).over(fw)).alias(c) for c in cols])
-    funds = base.select(fund).distinct().count()
-    info = {"funds": int(funds), "dates": size, "components": len(comps),
-            "nobs": int(base.count())}
+    info = dict(_sample_stats(base, fund, cols), dates=size, components=len(comps))
     return resid, info
 
 
+def _sample_stats(base: DataFrame, fund: str, cols) -> dict:
+    """Rows, distinct funds and the population variance of each column, in one pass."""
+    row = base.agg(F.count(F.lit(1)).alias("__n"), F.count_distinct(fund).alias("__f"),
+                   *[F.var_pop(c).alias(c) for c in cols]).first()
+    return {"nobs": int(row["__n"]), "funds": int(row["__f"]),
+            "var_pop": {c: float(row[c] or 0.0) for c in cols}}
+
+
 def connected_components(edges: DataFrame, left: str, right: str, max_iter: int = 1000) -> int:
     """Number of connected components of a bipartite graph given as edge rows, by
     minimum-label propagation (one pair of grouped aggregates per round)."""
@@ -204,10 +210,9 @@ def absorb_alternating(sample: DataFrame, columns, fund: str = "fundno", date: s
         cur = nxt.select(fund, date, *keep, *cols)
         if delta <= tol * scale:
             edges = base.select(fund, date)
-            info = {"funds": int(base.select(fund).distinct().count()),
-                    "dates": int(base.select(date).distinct().count()),
-                    "components": connected_components(edges, fund, date),
-                    "nobs": int(base.count()), "iterations": it}
+            info = dict(_sample_stats(base, fund, cols),
+                        dates=int(base.select(date).distinct().count()),
+                        components=connected_components(edges, fund, date), iterations=it)
             return materialize(cur), info
     raise RuntimeError(f"alternating demeaning did not converge in {max_iter} rounds")
 
@@ -217,7 +222,7 @@ def fit_absorbed(resid: DataFrame, raw: DataFrame, y: str, xs, info: dict,
     """No-intercept least squares on absorbed columns.
 
     ``raw`` supplies the unabsorbed columns for collinearity tests and the R-squared
-    about the mean. Returns a dict with estimates, classical and clustered errors and
+    about the mean, unless ``info`` already carries their variances. Returns a dict with estimates, classical and clustered errors and
     fit statistics.
     """
     y_c = _safe(y)
@@ -234,9 +239,12 @@ def fit_absorbed(resid: DataFrame, raw: DataFrame, y: str, xs, info: dict,
     for i in range(k + 1):
         for j in range(i, k + 1):
             m[i, j] = m[j, i] = float(prods[f"__p{i}_{j}"] or 0.0)
-    raw_stats = raw.agg(*[F.var_pop(c).alias(c) for c in allc]).first()
-    ref = np.array([float(raw_stats[c] or 0.0) * n for c in x_c])
-    tss_raw = float(raw_stats[y_c] or 0.0) * n
+    var = info.get("var_pop")
+    if var is None or not all(c in var for c in allc):
+        row = raw.agg(*[F.var_pop(c).alias(c) for c in allc]).first()
+        var = {c: float(row[c] or 0.0) for c in allc}
+    ref = np.array([var[c] * n for c in x_c])
+    tss_raw = var[y_c] * n
     absorbed_df = info["funds"] + info["dates"] - info["components"]
     res = solve_normal(m[:k, :k], m[:k, k], m[k, k], n, intercept=False, ref=ref,
                        extra_df=absorbed_df)
