@@ -10,7 +10,7 @@ skipped, an empty sum is 0 and an empty mean is missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.expressions import finite_nonzero, is_finite, r_ratio
@@ -83,6 +83,22 @@ def fund_exposures(clean: DataFrame) -> DataFrame:
     return standardize(kept, ["eps_diff_sen_us", "eps_diff_sen_non_us"]).select(*SUM_COLUMNS)
 
 
+def market_weights(clean: DataFrame) -> DataFrame:
+    """Per fund-quarter and market: the logged amount, the fund-quarter's total and the
+    market's share of it.
+
+    The clean panel has one row per fund, date and market, so the total is a window
+    sum over at most one row per studied market; the share is missing when the total
+    is 0 or the amount is missing, as ``intl_share`` is.
+    """
+    fq = Window.partitionBy("fundno", "rdate")
+    total = F.coalesce(F.sum("amt").over(fq), F.lit(0.0))
+    with_total = clean.select("fundno", "rdate", "market", "amt", total.alias("total_amt"))
+    share = F.when(F.col("total_amt") != 0, F.col("amt") / F.col("total_amt"))
+    return with_total.select("fundno", "rdate", "market", "amt", "total_amt",
+                             share.alias("share"))
+
+
 def fund_means(exposures: DataFrame, measures=MEASURES) -> DataFrame:
     """Per fund, the mean of each measure over its quarters, skipping missing values."""
     return exposures.groupBy("fundno").agg(
@@ -102,6 +118,9 @@ def intl_share_trend(exposures: DataFrame) -> DataFrame:
 
 
 ATTRIBUTION_XS = ["eps_diff_sen_us", "eps_diff_sen_non_us", "intl_share"]
+# The share-weighted variant: US and non-US amount-weighted EPS changes scaled by the
+# fund's share on that side, beside the share itself.
+WEIGHTED_ATTRIBUTION_XS = ["eps_diff_us_wt", "eps_diff_non_us_wt", "intl_share"]
 
 
 def attribution_sample(profile: DataFrame, y: str = "alpha", xs=ATTRIBUTION_XS) -> DataFrame:

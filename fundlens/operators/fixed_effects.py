@@ -58,6 +58,28 @@ def response_sample(clean: DataFrame) -> DataFrame:
                        .alias(_safe("eps_diff:is_us")))
 
 
+def market_terms(markets, base: str = "USD") -> list[str]:
+    """Regressors of the per-market response: one EPS slope per market, one level shift
+    per market other than ``base`` and logged fund size, in that order."""
+    return ([f"eps_diff:market{m}" for m in markets]
+            + [f"market{m}" for m in markets if m != base] + ["asset"])
+
+
+def market_response_sample(clean: DataFrame, markets, base: str = "USD") -> DataFrame:
+    """Complete clean-panel rows of ``markets`` with the outcome and the regressors of
+    :func:`market_terms`: ``eps_diff`` times each market's indicator, the indicators
+    of the markets other than ``base``, and logged fund size."""
+    rows = clean.where(is_finite("chg_amt") & is_finite("eps_diff") & is_finite("asset")
+                       & F.col("market").isin(*markets))
+    ind = {m: (F.col("market") == m).cast("double") for m in markets}
+    return rows.select(
+        "fundno", "rdate", "market", F.col("chg_amt").cast("double"),
+        *[(F.col("eps_diff").cast("double") * ind[m]).alias(_safe(f"eps_diff:market{m}"))
+          for m in markets],
+        *[ind[m].alias(_safe(f"market{m}")) for m in markets if m != base],
+        F.col("asset").cast("double"))
+
+
 def _date_index(sample: DataFrame, date: str) -> tuple[DataFrame, list]:
     dates = [r[0] for r in sample.select(date).distinct().orderBy(date).collect()]
     spark = sample.sparkSession

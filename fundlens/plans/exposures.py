@@ -13,6 +13,7 @@ from fundlens.reuse import materialize
 from fundlens.plans.returns import factor_loadings
 
 ATTRIBUTION_TERMS = ["(Intercept)"] + exp_ops.ATTRIBUTION_XS
+WEIGHTED_ATTRIBUTION_TERMS = ["(Intercept)"] + exp_ops.WEIGHTED_ATTRIBUTION_XS
 
 
 def fund_quarter_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +50,11 @@ def fund_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                 factor_loadings(spark, data_dir))
 
 
-def attribution_fit(profile: DataFrame) -> DataFrame:
-    """The cross-fund least-squares fit of alpha on the sensitivities and share."""
-    sample = exp_ops.attribution_sample(profile)
-    return ols.fit_ols(sample, [], "alpha", exp_ops.ATTRIBUTION_XS)
+def attribution_fit(profile: DataFrame, xs=exp_ops.ATTRIBUTION_XS) -> DataFrame:
+    """The cross-fund least-squares fit of alpha on ``xs`` (by default the
+    sensitivities and share)."""
+    sample = exp_ops.attribution_sample(profile, xs=xs)
+    return ols.fit_ols(sample, [], "alpha", xs)
 
 
 def alpha_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +70,33 @@ def alpha_attribution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select("nobs", "r2", "adj_r2", "sigma", "f_stat", "f_p_value")
 
 
+def alpha_attribution_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-fund regression of alpha on the funds' mean share-weighted EPS changes
+    (US and non-US) and international share.
+
+    The share-weighted measures are built for every fund-quarter beside the
+    sensitivities; this fits them in the sensitivities' place, over the same funds'
+    profiles, with the same coefficient table.
+    """
+    profile = materialize(fund_profile(spark, data_dir))
+    fit = attribution_fit(profile, exp_ops.WEIGHTED_ATTRIBUTION_XS)
+    return ols.coefficient_table(fit, [], WEIGHTED_ATTRIBUTION_TERMS)
+
+
+def fund_exposures_market_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund-quarter and studied market, the share of the fund-quarter's logged
+    amounts held in that market: the input a per-market attribution needs."""
+    return exp_ops.market_weights(clean_panel(spark, data_dir))
+
+
+FUND_EXPOSURES_MARKET_WEIGHTS_SQL = with_ctes(*EXPOSURE, select="""
+SELECT fundno, rdate, market, amt, total_amt,
+       CASE WHEN total_amt <> 0 THEN amt / total_amt END AS share
+FROM (SELECT fundno, rdate, market, amt,
+             COALESCE(sum(amt) OVER (PARTITION BY fundno, rdate), 0.0) AS total_amt
+      FROM clean)""")
+
+
 __all__ = ["fund_quarter_sums", "fund_exposures", "intl_share_trend", "fund_profile",
-           "alpha_attribution", "alpha_attribution_fit"]
+           "alpha_attribution", "alpha_attribution_fit", "alpha_attribution_weighted",
+           "fund_exposures_market_weights"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.distributions import t_two_sided_p
 from fundlens.operators import fixed_effects as fe
+from fundlens.operators.cleaning import HOME_MARKET, STUDY_MARKETS
 from fundlens.plans.cleaning import clean_panel
 from fundlens.reuse import materialize
 
@@ -20,21 +21,27 @@ COLUMNS = [OUTCOME] + fe.RESPONSE_TERMS
 MAX_EXACT_DATES = 2000
 
 
-def _absorbed(spark: SparkSession, data_dir: str, method: str = "auto"):
-    sample = materialize(fe.response_sample(clean_panel(spark, data_dir)))
+def _absorb(sample: DataFrame, columns, method: str = "auto"):
     if method == "auto":
         dates = sample.select("rdate").distinct().count()
         method = "exact" if dates <= MAX_EXACT_DATES else "alternating"
     if method == "exact":
-        resid, info = fe.absorb_exact(sample, COLUMNS)
+        resid, info = fe.absorb_exact(sample, columns)
     else:
-        resid, info = fe.absorb_alternating(sample, COLUMNS)
-    return sample, materialize(resid), info
+        resid, info = fe.absorb_alternating(sample, columns)
+    return materialize(resid), info
+
+
+def _absorbed(spark: SparkSession, data_dir: str, method: str = "auto"):
+    sample = materialize(fe.response_sample(clean_panel(spark, data_dir)))
+    resid, info = _absorb(sample, COLUMNS, method)
+    return sample, resid, info
 
 
-def _term_table(spark: SparkSession, fit: dict, se_key: str, df_resid) -> DataFrame:
+def _term_table(spark: SparkSession, fit: dict, se_key: str, df_resid,
+                terms=fe.RESPONSE_TERMS) -> DataFrame:
     rows = []
-    for j, term in enumerate(fe.RESPONSE_TERMS):
+    for j, term in enumerate(terms):
         est = fit["coef"][j]
         se = fit[se_key][j]
         rows.append((term, None if not np.isfinite(est) else float(est),
@@ -83,6 +90,25 @@ def fixed_effects_absorb(spark: SparkSession, data_dir: str) -> DataFrame:
                         *[F.col(fe._safe(c)).alias(fe.RESIDUAL_NAMES[c]) for c in COLUMNS])
 
 
+def holdings_response_by_market(spark: SparkSession, data_dir: str,
+                                markets=STUDY_MARKETS, base: str = HOME_MARKET) -> DataFrame:
+    """The fixed-effects response with one EPS slope per studied market instead of one
+    slope plus a US difference, to see which markets drive the response.
+
+    Regressors: ``eps_diff`` times each market's indicator, an indicator for each market
+    other than ``base`` and logged fund size; fund and report-date effects are absorbed
+    exactly as in :func:`holdings_response`. A market with no rows, or whose slope is
+    not identified, gets missing estimates. Errors are classical, with the absorbed
+    effects counted in the degrees of freedom.
+    """
+    terms = fe.market_terms(markets, base)
+    sample = materialize(fe.market_response_sample(clean_panel(spark, data_dir),
+                                                   markets, base))
+    resid, info = _absorb(sample, [OUTCOME] + terms)
+    fit = fe.fit_absorbed(resid, sample, OUTCOME, terms, info, cluster=None)
+    return _term_table(spark, fit, "se", fit["df_resid"], terms)
+
+
 def holdings_response_alternating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same coefficient table from alternating demeaning run to convergence; the
     job fails rather than return unconverged slopes."""

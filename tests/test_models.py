@@ -55,6 +55,50 @@ def test_alpha_attribution_matches_numpy(spark, sf001):
     assert fit.nobs == len(prof) and math.isclose(fit.r2, 1 - res @ res / tss, rel_tol=1e-8)
 
 
+def test_weighted_alpha_attribution_matches_numpy(spark, sf001):
+    prof = exposures.fund_profile(spark, sf001).toPandas()
+    xs = ["eps_diff_us_wt", "eps_diff_non_us_wt", "intl_share"]
+    prof = prof.dropna(subset=["alpha"] + xs)
+    prof = prof[np.isfinite(prof[["alpha"] + xs]).all(axis=1)]
+    X = np.column_stack([np.ones(len(prof)), prof[xs].values])
+    b, se, _ = _lstsq(X, prof["alpha"].values)
+    got = exposures.alpha_attribution_weighted(spark, sf001).toPandas().set_index("term")
+    np.testing.assert_allclose(got.loc[["(Intercept)"] + xs, "estimate"].values, b, rtol=1e-7)
+    np.testing.assert_allclose(got.loc[["(Intercept)"] + xs, "std_error"].values, se, rtol=1e-6)
+    assert (got["nobs"] == len(prof)).all()
+
+
+def test_per_market_response_matches_dummy_regression(spark, sf001):
+    from fundlens.operators.cleaning import STUDY_MARKETS
+    pdf = clean_panel(spark, sf001).toPandas()
+    pdf = pdf[np.isfinite(pdf[["chg_amt", "eps_diff", "asset"]].astype(float)).all(axis=1)]
+    cols, names = [], []
+    for m in STUDY_MARKETS:
+        cols.append(pdf.eps_diff.values * (pdf.market == m).values)
+        names.append(f"eps_diff:market{m}")
+    for m in STUDY_MARKETS[1:]:
+        cols.append((pdf.market == m).values.astype(float))
+        names.append(f"market{m}")
+    cols.append(pdf.asset.values)
+    names.append("asset")
+    fd = pd.get_dummies(pdf.fundno.astype(str)).values.astype(float)
+    dd = pd.get_dummies(pdf.rdate.astype(str)).values.astype(float)[:, 1:]
+    X = np.hstack([np.column_stack(cols), fd, dd])
+    b, se, _ = _lstsq(X, pdf.chg_amt.values.astype(float))
+    got = response.holdings_response_by_market(spark, sf001).toPandas().set_index("term")
+    assert list(got.index) == names
+    np.testing.assert_allclose(got["estimate"].values, b[:len(names)], rtol=1e-7)
+    np.testing.assert_allclose(got["std_error"].values, se[:len(names)], rtol=1e-6)
+    assert (got["nobs"] == len(pdf)).all()
+
+
+def test_per_market_response_leaves_an_absent_market_unidentified(spark, sf001):
+    got = response.holdings_response_by_market(
+        spark, sf001, markets=("USD", "EUR", "XXX")).toPandas().set_index("term")
+    assert got.loc[["eps_diff:marketXXX", "marketXXX"], "estimate"].isna().all()
+    assert got.loc[["eps_diff:marketUSD", "eps_diff:marketEUR"], "estimate"].notna().all()
+
+
 def _dummy_fit(pdf):
     y = pdf["chg_amt"].values
     X = pdf[["eps_diff", "is_us", "asset", "eps_diff__x__is_us"]].values

@@ -27,6 +27,7 @@ CASES = [
     (exposures.fund_quarter_sums, exposures.FUND_QUARTER_SUMS_SQL),
     (exposures.fund_exposures, exposures.FUND_EXPOSURES_SQL),
     (exposures.intl_share_trend, exposures.INTL_SHARE_TREND_SQL),
+    (exposures.fund_exposures_market_weights, exposures.FUND_EXPOSURES_MARKET_WEIGHTS_SQL),
 ]
 
 
@@ -72,3 +73,10 @@ def test_standardized_sensitivities(spark, sf001):
                F.avg("eps_diff_sen_non_us"), F.stddev_samp("eps_diff_sen_non_us")).first()
     assert abs(s[0]) < 1e-12 and math.isclose(s[1], 1.0) and abs(s[2]) < 1e-12
     assert math.isclose(s[3], 1.0)
+
+
+def test_market_shares_sum_to_one_per_fund_quarter(spark, sf001):
+    pdf = exposures.fund_exposures_market_weights(spark, sf001).toPandas()
+    sums = pdf.dropna(subset=["share"]).groupby(["fundno", "rdate"])["share"].sum()
+    assert len(sums) > 0 and (sums - 1.0).abs().max() < 1e-9
+    assert pdf.groupby(["fundno", "rdate", "market"]).size().max() == 1
