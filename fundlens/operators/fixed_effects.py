@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from fundlens.functions.expressions import is_finite
 from fundlens.operators.ols import solve_normal
-from fundlens.reuse import materialize
+from fundlens.reuse import BROADCAST_ROW_LIMIT, materialize
 
 RESPONSE_TERMS = ["eps_diff", "is_us", "asset", "eps_diff:is_us"]
 RESIDUAL_NAMES = {"chg_amt": "chg_amt_r", "eps_diff": "eps_diff_r", "is_us": "is_us_r",
@@ -207,7 +207,8 @@ def absorb_alternating(sample: DataFrame, columns, fund: str = "fundno", date: s
     """Residuals of ``columns`` on fund and date indicators by alternating demeaning.
 
     Each round subtracts fund means (a window on fund-partitioned data) and then date
-    means (a grouped aggregate of at most one row per date, broadcast back). Rounds
+    means (a grouped aggregate of one row per date, broadcast back when the date count
+    allows). Rounds
     continue until the largest absolute change of any value is below ``tol`` times the
     largest absolute value; otherwise ``RuntimeError`` is raised.
     """
@@ -215,13 +216,15 @@ def absorb_alternating(sample: DataFrame, columns, fund: str = "fundno", date: s
     base = materialize(sample.select(fund, date, *keep, *cols).repartition(fund))
     scale = base.agg(F.greatest(*[F.max(F.abs(c)) for c in cols]).alias("m")).first()["m"] or 1.0
     fw = Window.partitionBy(fund)
+    n_dates = int(base.select(date).distinct().count())
+    small_dates = n_dates <= BROADCAST_ROW_LIMIT
     cur = base
     for it in range(1, max_iter + 1):
         fdm = cur.select(fund, date, *keep,
                          *[F.col(c).alias(f"__o_{c}") for c in cols],
                          *[(F.col(c) - F.avg(c).over(fw)).alias(c) for c in cols])
         dmeans = fdm.groupBy(date).agg(*[F.avg(c).alias(f"__d_{c}") for c in cols])
-        nxt = fdm.join(F.broadcast(dmeans), date).select(
+        nxt = fdm.join(F.broadcast(dmeans) if small_dates else dmeans, date).select(
             fund, date, *keep, *[f"__o_{c}" for c in cols],
             *[(F.col(c) - F.col(f"__d_{c}")).alias(c) for c in cols])
         nxt = materialize(nxt) if it % checkpoint_every == 0 else nxt.cache()
@@ -233,7 +236,7 @@ def absorb_alternating(sample: DataFrame, columns, fund: str = "fundno", date: s
         if delta <= tol * scale:
             edges = base.select(fund, date)
             info = dict(_sample_stats(base, fund, cols),
-                        dates=int(base.select(date).distinct().count()),
+                        dates=n_dates,
                         components=connected_components(edges, fund, date), iterations=it)
             return materialize(cur), info
     raise RuntimeError(f"alternating demeaning did not converge in {max_iter} rounds")

@@ -4,7 +4,8 @@ Quotes are sterling based: ``exratd`` is units of ``tocurd`` per pound. Dividing
 quote by the same day's pound-to-dollar quote gives units of that currency per dollar.
 Only calendar quarter-end days inside the study window are kept, so the result has at
 most four days a year per currency pair: a table whose size is fixed by the calendar and
-the currency list, never by the holdings, and safe to broadcast.
+the currency list, never by the holdings. The same-day anchor join is left to the
+planner, which broadcasts the anchor quotes when the rate table's measured size allows.
 """
 
 from __future__ import annotations
@@ -41,5 +42,5 @@ def usd_cross_rates(fx_rates: DataFrame, via: str = VIA_CURRENCY, base: str = BA
               .select("datadate", F.col("exratd").alias("__anchor")))
     rate = (F.when(F.col("tocurd") == base, F.lit(1.0))
             .otherwise(F.round(F.col("exratd") / F.col("__anchor"), 6).cast("double")))
-    return (quotes.join(F.broadcast(anchor), "datadate")
+    return (quotes.join(anchor, "datadate")
             .select("datadate", "tocurd", rate.alias("usd_to_currency_rate")))

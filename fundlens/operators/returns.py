@@ -2,8 +2,8 @@
 excess returns and per-fund four-factor loadings.
 
 The link tables are bounded by the number of share classes and funds and the factor
-table by the calendar (one row per month), so joins against them are broadcast or
-left to adaptive execution; the return rows are never shuffled for a join, only for
+table by the calendar (one row per month), so the factor table is broadcast once its
+row count is checked and the link joins are left to adaptive execution; the return rows are never shuffled for a join, only for
 the distinct and the per-fund moments.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.expressions import STUDY_END, STUDY_START, in_window
 from fundlens.operators.ols import coefficient_table, fit_ols
+from fundlens.reuse import broadcast_if_small
 
 FACTORS = ("mktrf", "smb", "hml", "umd")
 LOADING_NAMES = ("alpha", "beta_mkt", "beta_smb", "beta_hml", "beta_umd")
@@ -45,12 +46,13 @@ def monthly_factor_match(bridge: DataFrame, factors: DataFrame,
     """Fund returns with that calendar month's factors and the excess return.
 
     Factor months are selected on ``date`` and matched on the year and month of
-    ``dateff``; the factor table has one row per month and is broadcast.
+    ``dateff``; the factor table has one row per month and is broadcast after its row
+    count is checked.
     """
     fac = (factors.where(in_window("date", start, end))
            .withColumn("year", F.year("dateff")).withColumn("month", F.month("dateff")))
     rets = bridge.withColumn("year", F.year("caldt")).withColumn("month", F.month("caldt"))
-    joined = rets.join(F.broadcast(fac), ["year", "month"])
+    joined = rets.join(broadcast_if_small(fac), ["year", "month"])
     return joined.select(*MATCH_COLUMNS[:-1], (F.col("mret") - F.col("rf")).alias("excess_ret"))
 
 

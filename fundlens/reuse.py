@@ -1,9 +1,11 @@
-"""Reusing an intermediate table across several passes without recomputing it."""
+"""Reusing an intermediate table across passes, spreading a thin scan, and broadcasting
+only tables whose size has been checked."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundlens.session import ensure_checkpoint_dir
 
@@ -39,3 +41,23 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)
+
+
+# Largest row count a lookup table may have to be broadcast to every task. Rows here are
+# a few narrow columns, so this is at most tens of megabytes.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a large table.
+    Beyond the limit the join stays a shuffle join, and adaptive execution may still
+    switch it to a broadcast from the sizes it measures at run time. A stream is
+    returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

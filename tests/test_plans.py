@@ -48,3 +48,19 @@ def test_factor_table_is_broadcast(spark, sf001, capsys):
 def test_summaries_aggregate_partially(spark, sf001, capsys, job):
     text = plan_text(job(spark, sf001), capsys)
     assert text.count("HashAggregate") >= 2
+
+
+def test_broadcast_only_after_the_size_check(spark, capsys):
+    from pyspark.sql import functions as F
+    from fundlens.reuse import broadcast_if_small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("v", F.col("id") * 2)
+        lookup = spark.range(10).withColumn("w", F.col("id") + 1)
+        small_join = big.join(broadcast_if_small(lookup, max_rows=10), "id")
+        assert "BroadcastExchange" in plan_text(small_join, capsys)
+        over_join = big.join(broadcast_if_small(lookup, max_rows=9), "id")
+        assert "BroadcastExchange" not in plan_text(over_join, capsys)
+        assert over_join.count() == small_join.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
