@@ -21,7 +21,10 @@ COLUMNS = [OUTCOME] + fe.RESPONSE_TERMS
 MAX_EXACT_DATES = 2000
 
 
-def _absorb(sample: DataFrame, columns, method: str = "auto"):
+def absorb_effects(sample: DataFrame, columns, method: str = "auto"):
+    """Absorb fund and date effects from ``columns``: exactly unless the panel has more
+    than ``MAX_EXACT_DATES`` report dates (or ``method`` says otherwise); the residuals
+    come back checkpointed."""
     if method == "auto":
         dates = sample.select("rdate").distinct().count()
         method = "exact" if dates <= MAX_EXACT_DATES else "alternating"
@@ -34,7 +37,7 @@ def _absorb(sample: DataFrame, columns, method: str = "auto"):
 
 def _absorbed(spark: SparkSession, data_dir: str, method: str = "auto"):
     sample = materialize(fe.response_sample(clean_panel(spark, data_dir)))
-    resid, info = _absorb(sample, COLUMNS, method)
+    resid, info = absorb_effects(sample, COLUMNS, method)
     return sample, resid, info
 
 
@@ -104,7 +107,7 @@ def holdings_response_by_market(spark: SparkSession, data_dir: str,
     terms = fe.market_terms(markets, base)
     sample = materialize(fe.market_response_sample(clean_panel(spark, data_dir),
                                                    markets, base))
-    resid, info = _absorb(sample, [OUTCOME] + terms)
+    resid, info = absorb_effects(sample, [OUTCOME] + terms)
     fit = fe.fit_absorbed(resid, sample, OUTCOME, terms, info, cluster=None)
     return _term_table(spark, fit, "se", fit["df_resid"], terms)
 

@@ -160,8 +160,8 @@ def study_results(spark: SparkSession, data_dir: str, out_dir: str | None = None
     exposures = spark.read.parquet(expo_path)
 
     sample = materialize(fe.response_sample(clean))
-    resid, info = fe.absorb_exact(sample, resp_plans.COLUMNS)
-    fit = fe.fit_absorbed(materialize(resid), sample, resp_plans.OUTCOME, fe.RESPONSE_TERMS,
+    resid, info = resp_plans.absorb_effects(sample, resp_plans.COLUMNS)
+    fit = fe.fit_absorbed(resid, sample, resp_plans.OUTCOME, fe.RESPONSE_TERMS,
                           info, cluster=None)
     h1 = resp_plans._term_table(spark, fit, "se", fit["df_resid"])
     profile = materialize(exp_ops.fund_profile(exposures, loadings))
