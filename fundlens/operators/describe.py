@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from fundlens.operators.quantiles import exact_quantiles
 
 DENSITY_POINTS = 512
+# Beyond this many bandwidths the Gaussian kernel exp(-z^2 / 2) underflows to exactly 0.0
+# in double precision (it does so from about 38.6), so leaving those grid points out of
+# a value's sum changes nothing.
+KERNEL_REACH = 40.0
 
 
 def ranked_counts(df: DataFrame, key: str = "market") -> DataFrame:
@@ -47,7 +51,10 @@ def kernel_density(df: DataFrame, column: str, points: int = DENSITY_POINTS) ->
     Bandwidth ``0.9 * min(sd, IQR / 1.34) * n^(-1/5)`` (``sd`` when the IQR is 0), the
     grid spanning the smallest to the largest value. Values are first collapsed to
     distinct values with counts (a partial aggregate); each distinct value then adds its
-    kernel to every grid point in a generated sequence, summed per point.
+    kernel to the grid points within ``KERNEL_REACH`` bandwidths of it (a generated
+    sequence), summed per point with a partial aggregate. The sum is the exact sum over
+    all values, since every left-out term is 0.0, and a value touches at most ``points``
+    grid points, usually far fewer.
     """
     vals = df.select(F.col(column).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v"))
@@ -70,9 +77,19 @@ def kernel_density(df: DataFrame, column: str, points: int = DENSITY_POINTS) ->
         return grid.select("point", (F.lit(lo) + (F.col("point") - 1) * F.lit(step)).alias("x"),
                            F.lit(None).cast("double").alias("density"))
     hist = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    reach = KERNEL_REACH * h
+    first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(lo + reach)) / F.lit(step))
+                       .cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("v") - F.lit(lo - reach)) / F.lit(step))
+                   .cast("int"))
+    near = (hist.select("v", "c", first.alias("__first"), last.alias("__last"))
+            .where(F.col("__first") <= F.col("__last")))
     z = (x - F.col("v")) / F.lit(h)
-    contrib = (hist.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    contrib = (near.select("v", "c", F.explode(F.sequence("__first", "__last")).alias("i"))
                .groupBy("i").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("s")))
+    contrib = grid.join(contrib.select((F.col("i") + 1).cast("int").alias("point"), "s"),
+                        "point", "left").select(
+        (F.col("point") - 1).alias("i"), F.coalesce("s", F.lit(0.0)).alias("s"))
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
     return contrib.select((F.col("i") + 1).cast("int").alias("point"),
                           (F.lit(lo) + F.col("i").cast("double") * F.lit(step)).alias("x"),

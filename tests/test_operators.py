@@ -141,6 +141,24 @@ def test_kernel_density(spark):
     assert math.isclose(rows[1].density, 0.112997, rel_tol=1e-5)
 
 
+def test_kernel_density_equals_the_full_sum_on_wide_data(spark):
+    # A tight cluster and a few far outliers: most grid points lie beyond the reach of
+    # most values, and some points are reached by no value at all.
+    vals = np.concatenate([np.linspace(-1.0, 1.0, 200), [500.0, 900.0, 1000.0]])
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
+    got = describe.kernel_density(df, "v").orderBy("point").toPandas()
+    n = len(vals)
+    iqr = np.quantile(vals, 0.75) - np.quantile(vals, 0.25)
+    h = 0.9 * min(vals.std(ddof=1), iqr / 1.34) * n ** -0.2
+    grid = vals.min() + np.arange(512) * (vals.max() - vals.min()) / 511
+    full = np.exp(-0.5 * ((grid[:, None] - vals[None, :]) / h) ** 2).sum(axis=1)
+    expected = full / (n * h * math.sqrt(2 * math.pi))
+    assert list(got.point) == list(range(1, 513))
+    np.testing.assert_allclose(got.x.values, grid, rtol=1e-12, atol=1e-9)
+    np.testing.assert_allclose(got.density.values, expected, rtol=1e-9, atol=0.0)
+    assert (got.density == 0.0).sum() > 0
+
+
 def test_signed_log_gates_on_raw_change(spark):
     df = spark.createDataFrame([(999.0, 0.0), (999.0, -99.0)], "amt double, chg_amt double")
     out = cleaning.log_scale(df.select(F.lit(1).cast("bigint").alias("fundno"),
