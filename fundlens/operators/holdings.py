@@ -37,7 +37,9 @@ def position_values(holdings: DataFrame, start: dt.date = STUDY_START,
     """
     kept = holdings.where(F.col("prc").isNotNull() & in_window("fdate", start, end)
                           & (F.col("country") == country))
-    return (spread(kept, "cusip", "rdate")
+    # A thin scan is spread on fund, security and date together: one security held by
+    # most funds, or one fund holding a large share of rows, still hashes over many tasks.
+    return (spread(kept, "fundno", "cusip", "rdate")
             .select("rdate", "fundno", "cusip", "assets",
                     position_value("shares", "prc").alias("amt"),
                     position_value("change", "prc").alias("chg_amt")))

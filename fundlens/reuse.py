@@ -32,8 +32,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     A large input already arrives in many splits and is returned unchanged, with no
     shuffle added; an input stored as a single unsplittable block would otherwise run
-    all of its per-row work in one task. Partitioning on the next join's keys lets that
-    join reuse the distribution. A stream is returned unchanged.
+    all of its per-row work in one task. Choose ``keys`` so that no single key value
+    holds a large share of the rows. A stream is returned unchanged.
     """
     if df.isStreaming:
         return df
