@@ -80,8 +80,18 @@ def market_response_sample(clean: DataFrame, markets, base: str = "USD") -> Data
         F.col("asset").cast("double"))
 
 
-def _date_index(sample: DataFrame, date: str) -> tuple[DataFrame, list]:
-    dates = [r[0] for r in sample.select(date).distinct().orderBy(date).collect()]
+def distinct_dates(sample: DataFrame, date: str = "rdate", limit: int | None = None) -> list:
+    """The sample's distinct non-missing dates in order, or, when there are more than
+    ``limit`` of them, some ``limit + 1`` of them (enough to tell that the limit is
+    exceeded without gathering every date)."""
+    found = sample.select(date).where(F.col(date).isNotNull()).distinct()
+    if limit is not None:
+        found = found.limit(limit + 1)
+    return sorted(r[0] for r in found.collect())
+
+
+def _date_index(sample: DataFrame, date: str, dates=None) -> tuple[DataFrame, list]:
+    dates = distinct_dates(sample, date) if dates is None else sorted(dates)
     spark = sample.sparkSession
     field = sample.schema[date]
     idx = spark.createDataFrame([(d, i) for i, d in enumerate(dates)],
@@ -138,15 +148,16 @@ def _date_system(indexed: DataFrame, fund: str, size: int) -> np.ndarray:
 
 
 def absorb_exact(sample: DataFrame, columns, fund: str = "fundno", date: str = "rdate",
-                 keep=("market",)):
+                 keep=("market",), dates=None):
     """Residuals of ``columns`` on fund and date indicators, exactly.
 
     Returns ``(residuals, info)``: residual columns named ``<col>`` alongside ``fund``,
     ``date`` and ``keep`` columns, and ``info`` with ``funds``, ``dates``,
-    ``components`` and ``nobs``.
+    ``components`` and ``nobs``. ``dates`` may pass the sample's distinct dates when the
+    caller has already gathered them; rows with a missing date are left out.
     """
     cols = [_safe(c) for c in columns]
-    idx, dates = _date_index(sample, date)
+    idx, dates = _date_index(sample, date, dates)
     size = len(dates)
     base = materialize(sample.join(F.broadcast(idx), date).repartition(fund))
     fw = Window.partitionBy(fund)

@@ -25,11 +25,15 @@ def absorb_effects(sample: DataFrame, columns, method: str = "auto"):
     """Absorb fund and date effects from ``columns``: exactly unless the panel has more
     than ``MAX_EXACT_DATES`` report dates (or ``method`` says otherwise); the residuals
     come back checkpointed."""
-    if method == "auto":
-        dates = sample.select("rdate").distinct().count()
-        method = "exact" if dates <= MAX_EXACT_DATES else "alternating"
+    dates = None
+    if method in ("auto", "exact"):
+        found = fe.distinct_dates(sample, "rdate", limit=MAX_EXACT_DATES)
+        if len(found) <= MAX_EXACT_DATES:
+            dates = found
+        if method == "auto":
+            method = "exact" if dates is not None else "alternating"
     if method == "exact":
-        resid, info = fe.absorb_exact(sample, columns)
+        resid, info = fe.absorb_exact(sample, columns, dates=dates)
     else:
         resid, info = fe.absorb_alternating(sample, columns)
     return materialize(resid), info
