@@ -55,11 +55,14 @@ JOBS = {
     "fund_profile": exposures.fund_profile,
     "alpha_attribution": exposures.alpha_attribution,
     "alpha_attribution_fit": exposures.alpha_attribution_fit,
+    "alpha_attribution_weighted": exposures.alpha_attribution_weighted,
+    "fund_exposures_market_weights": exposures.fund_exposures_market_weights,
     "holdings_response": response.holdings_response,
     "holdings_response_clustered": response.holdings_response_clustered,
     "holdings_response_fit": response.holdings_response_fit,
     "fixed_effects_absorb": response.fixed_effects_absorb,
     "holdings_response_alternating": response.holdings_response_alternating,
+    "holdings_response_by_market": response.holdings_response_by_market,
     "panel_snapshot": storage.panel_snapshot,
     "holdings_panel_incremental": storage.holdings_panel_incremental,
     "study_results": storage.study_results,
@@ -78,11 +81,12 @@ def main(argv=None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from fundlens.session import build_session, ensure_checkpoint_dir
+    from fundlens.session import apply_sql_settings, build_session, ensure_checkpoint_dir
     if args.master:
         spark = build_session(args.master)
     else:
         spark = SparkSession.builder.appName(f"fundlens-{args.job}").getOrCreate()
+        apply_sql_settings(spark)
         ensure_checkpoint_dir(spark)
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:

@@ -22,6 +22,16 @@ DEFAULT_CONF = {
 }
 
 
+def apply_sql_settings(spark: SparkSession) -> SparkSession:
+    """Set the ``spark.sql.*`` entries of ``DEFAULT_CONF`` on a running session, such as
+    a cluster's own: UTC dates and adaptive execution with skew handling. Settings that
+    only take effect at start-up (the web UI) are left as the cluster has them."""
+    for key, value in DEFAULT_CONF.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "fundlens", extra: dict | None = None) -> SparkSession:
     """A session for local runs and tests; on a cluster, use the cluster's own session."""

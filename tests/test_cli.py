@@ -24,3 +24,14 @@ def test_cli_writes_result(sf0001):
     assert done.returncode == 0, done.stderr[-2000:]
     table = pq.read_table(out)
     assert table.num_rows > 0 and table.column_names[:3] == ["fundno", "rdate", "market"]
+
+
+def test_sql_settings_apply_to_a_running_session(spark):
+    from fundlens.session import apply_sql_settings
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        apply_sql_settings(spark)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
