@@ -63,6 +63,7 @@ JOBS = {
     "fixed_effects_absorb": response.fixed_effects_absorb,
     "holdings_response_alternating": response.holdings_response_alternating,
     "holdings_response_by_market": response.holdings_response_by_market,
+    "holdings_response_by_year": response.holdings_response_by_year,
     "panel_snapshot": storage.panel_snapshot,
     "holdings_panel_incremental": storage.holdings_panel_incremental,
     "study_results": storage.study_results,

@@ -90,6 +90,25 @@ def distinct_dates(sample: DataFrame, date: str = "rdate", limit: int | None = N
     return sorted(r[0] for r in found.collect())
 
 
+def year_terms(years) -> list[str]:
+    """Regressors of the per-year response: one EPS slope per calendar year, then the US
+    indicator, logged fund size and the EPS-by-US product as in the pooled model."""
+    return [f"eps_diff:year{y}" for y in years] + ["is_us", "asset", "eps_diff:is_us"]
+
+
+def year_response_sample(clean: DataFrame, years) -> DataFrame:
+    """Complete clean-panel rows with the outcome and the regressors of
+    :func:`year_terms`. Year levels need no terms: report-date effects absorb them."""
+    rows = clean.where(is_finite("chg_amt") & is_finite("eps_diff") & is_finite("asset"))
+    eps = F.col("eps_diff").cast("double")
+    return rows.select(
+        "fundno", "rdate", "market", F.col("chg_amt").cast("double"),
+        *[(eps * (F.col("year") == y).cast("double")).alias(_safe(f"eps_diff:year{y}"))
+          for y in years],
+        F.col("is_us").cast("double"), F.col("asset").cast("double"),
+        (eps * F.col("is_us")).cast("double").alias(_safe("eps_diff:is_us")))
+
+
 def _date_index(sample: DataFrame, date: str, dates=None) -> tuple[DataFrame, list]:
     dates = distinct_dates(sample, date) if dates is None else sorted(dates)
     spark = sample.sparkSession

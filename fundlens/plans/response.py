@@ -116,6 +116,25 @@ def holdings_response_by_market(spark: SparkSession, data_dir: str,
     return _term_table(spark, fit, "se", fit["df_resid"], terms)
 
 
+def holdings_response_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed-effects response with one EPS slope per calendar year of the report
+    date, beside the US indicator, logged fund size and the EPS-by-US product, to see
+    whether the response changes over the study's years.
+
+    Fund and report-date effects are absorbed exactly as in :func:`holdings_response`;
+    the years are the sample's own (at most one per year of the study window). Errors
+    are classical, with the absorbed effects counted in the degrees of freedom.
+    """
+    clean = materialize(clean_panel(spark, data_dir))
+    years = sorted(r[0] for r in clean.select("year").where(F.col("year").isNotNull())
+                   .distinct().collect())
+    terms = fe.year_terms(years)
+    sample = fe.year_response_sample(clean, years)
+    resid, info = absorb_effects(sample, [OUTCOME] + terms)
+    fit = fe.fit_absorbed(resid, sample, OUTCOME, terms, info, cluster=None)
+    return _term_table(spark, fit, "se", fit["df_resid"], terms)
+
+
 def holdings_response_alternating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same coefficient table from alternating demeaning run to convergence; the
     job fails rather than return unconverged slopes."""

@@ -92,6 +92,25 @@ def test_per_market_response_matches_dummy_regression(spark, sf001):
     assert (got["nobs"] == len(pdf)).all()
 
 
+def test_per_year_response_matches_dummy_regression(spark, sf001):
+    pdf = clean_panel(spark, sf001).toPandas()
+    pdf = pdf[np.isfinite(pdf[["chg_amt", "eps_diff", "asset"]].astype(float)).all(axis=1)]
+    years = sorted(pdf.year.unique())
+    cols = [pdf.eps_diff.values * (pdf.year == y).values for y in years]
+    cols += [pdf.is_us.values.astype(float), pdf.asset.values,
+             pdf.eps_diff.values * pdf.is_us.values]
+    names = [f"eps_diff:year{y}" for y in years] + ["is_us", "asset", "eps_diff:is_us"]
+    fd = pd.get_dummies(pdf.fundno.astype(str)).values.astype(float)
+    dd = pd.get_dummies(pdf.rdate.astype(str)).values.astype(float)[:, 1:]
+    X = np.hstack([np.column_stack(cols), fd, dd])
+    b, se, _ = _lstsq(X, pdf.chg_amt.values.astype(float))
+    got = response.holdings_response_by_year(spark, sf001).toPandas().set_index("term")
+    assert list(got.index) == names
+    np.testing.assert_allclose(got["estimate"].values, b[:len(names)], rtol=1e-7)
+    np.testing.assert_allclose(got["std_error"].values, se[:len(names)], rtol=1e-6)
+    assert (got["nobs"] == len(pdf)).all()
+
+
 def test_per_market_response_leaves_an_absent_market_unidentified(spark, sf001):
     got = response.holdings_response_by_market(
         spark, sf001, markets=("USD", "EUR", "XXX")).toPandas().set_index("term")
