@@ -6,8 +6,8 @@ their filters pushed to Parquet, and joined to the forecast changes on ``(cusip,
 in a shuffle join. Hashing on both keys spreads a widely held security over its report
 dates, and adaptive execution splits any partition that is still skewed (or turns the
 join into a broadcast when the measured forecast side is small). The rate table is
-bounded by the calendar and currency list; it is broadcast after its row count is
-checked, and joined by shuffle otherwise. The panel aggregate is
+bounded by the calendar and currency list; callers pass it marked for broadcast once its
+size is proven (``fx.cross_rates_for_join``), and unmarked it is joined by shuffle. The panel aggregate is
 partial before its shuffle, so a fund holding a tenth of all rows costs one partial row
 per map task. The foreign fund-quarter test runs on the aggregated panel, not on the
 positions.
@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.reuse import broadcast_if_small, spread
+from fundlens.reuse import spread
 from fundlens.functions.expressions import (STUDY_END, STUDY_START, in_window,
                                             position_value, round_half_away)
 
@@ -70,7 +70,7 @@ def matched_positions(positions: DataFrame, changes: DataFrame, rates: DataFrame
               .select("rdate", "fundno").distinct())
     rate = rates.select(F.col("datadate").alias("rdate"), F.col("tocurd").alias("curcode"),
                         "usd_to_currency_rate")
-    rated = matched.join(broadcast_if_small(rate), ["rdate", "curcode"])
+    rated = matched.join(rate, ["rdate", "curcode"])
     rated = rated.join(target, ["rdate", "fundno"], "left_semi")
     r = F.col("usd_to_currency_rate")
     return rated.select(
@@ -96,7 +96,7 @@ def holdings_panel(positions: DataFrame, changes: DataFrame, rates: DataFrame,
     matched = match_forecasts(positions, changes)
     rate = rates.select(F.col("datadate").alias("rdate"), F.col("tocurd").alias("curcode"),
                         "usd_to_currency_rate", F.lit(True).alias("__rate_row"))
-    rated = matched.join(broadcast_if_small(rate), ["rdate", "curcode"], "left")
+    rated = matched.join(rate, ["rdate", "curcode"], "left")
     r = F.col("usd_to_currency_rate")
     has_rate = F.col("__rate_row").isNotNull()
     grouped = (rated.groupBy("fundno", "rdate", "market").agg(
@@ -122,7 +122,7 @@ def build_holdings_panel(estimates: DataFrame, fx_rates: DataFrame, holdings: Da
                          start: dt.date = STUDY_START, end: dt.date = STUDY_END) -> DataFrame:
     """The raw panel from the three raw inputs."""
     from fundlens.operators.estimates import eps_forecast_change
-    from fundlens.operators.fx import usd_cross_rates
+    from fundlens.operators.fx import cross_rates_for_join
     return holdings_panel(position_values(holdings, start, end),
                           eps_forecast_change(estimates, start, end),
-                          usd_cross_rates(fx_rates, start=start, end=end), home_code)
+                          cross_rates_for_join(fx_rates, start=start, end=end), home_code)

@@ -90,7 +90,7 @@ def matched_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates, fx_rates, holdings = _inputs(spark, data_dir)
     return hold_ops.matched_positions(hold_ops.position_values(holdings),
                                       est_ops.eps_forecast_change(estimates),
-                                      fx_ops.usd_cross_rates(fx_rates))
+                                      fx_ops.cross_rates_for_join(fx_rates))
 
 
 MATCHED_POSITIONS_SQL = with_ctes(*PANEL, select="""
@@ -118,11 +118,15 @@ def holdings_panel_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw panel from one Spark SQL statement over the three registered inputs.
 
     The statement's common table expressions follow the study's stages; Catalyst
-    plans it as it plans the DataFrame version.
+    plans it as it plans the DataFrame version. The rate tables carry broadcast hints
+    only when the quarter-end quote count proves them small.
     """
     estimates, fx_rates, holdings = _inputs(spark, data_dir)
     with open(_PANEL_SPARK_SQL_FILE, encoding="utf-8") as fh:
         text = fh.read()
+    small = fx_ops.rates_are_small(fx_rates)
+    text = (text.replace("{anchor_hint}", "/*+ BROADCAST(b) */" if small else "")
+            .replace("{rate_hint}", "/*+ BROADCAST(r) */" if small else ""))
     return spark.sql(text, estimates=estimates, fx_rates=fx_rates, holdings=holdings)
 
 

@@ -26,7 +26,7 @@ from fundlens.operators import ols
 from fundlens.operators import returns as ret_ops
 from fundlens.plans import exposures as exp_plans
 from fundlens.plans import response as resp_plans
-from fundlens.reuse import materialize
+from fundlens.reuse import broadcast_if_small, materialize
 from fundlens.session import work_path
 from fundlens.sources.tables import read_table
 
@@ -111,8 +111,8 @@ def holdings_panel_incremental(spark: SparkSession, data_dir: str, out_dir: str
         write_table(positions.where(in_window("rdate", start, end)), staged, "rdate")
         changes = materialize(est_ops.eps_forecast_change(
             read_table(spark, data_dir, "estimates"), start, end))
-        rates = materialize(fx_ops.usd_cross_rates(read_table(spark, data_dir, "fx_rates"),
-                                                   start=start, end=end))
+        rates = broadcast_if_small(materialize(fx_ops.usd_cross_rates(
+            read_table(spark, data_dir, "fx_rates"), start=start, end=end)))
         staged_positions = spark.read.parquet(staged)
         for i, q in enumerate(pending):
             if stop_after is not None and i >= stop_after:

@@ -64,3 +64,14 @@ def test_broadcast_only_after_the_size_check(spark, capsys):
         assert over_join.count() == small_join.count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rate_table_size_is_proven_from_the_quote_count(spark, sf001):
+    from fundlens.operators import fx
+    from fundlens.sources.tables import read_table
+    quotes = read_table(spark, sf001, "fx_rates")
+    n = fx.quarter_end_quotes(quotes).count()
+    assert 0 < n <= fx.MAX_BROADCAST_QUOTES
+    assert fx.rates_are_small(quotes, max_quotes=n)
+    assert not fx.rates_are_small(quotes, max_quotes=n - 1)
+    assert fx.usd_cross_rates(quotes).count() <= n * n
