@@ -114,7 +114,8 @@ HOLDINGS_PANEL_SQL = with_ctes(*PANEL, select="SELECT * FROM raw_panel")
 _PANEL_SPARK_SQL_FILE = os.path.join(os.path.dirname(__file__), "holdings_panel.sql")
 
 
-def holdings_panel_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdings_panel_sql(spark: SparkSession, data_dir: str,
+                       max_quotes: int = fx_ops.MAX_BROADCAST_QUOTES) -> DataFrame:
     """The raw panel from one Spark SQL statement over the three registered inputs.
 
     The statement's common table expressions follow the study's stages; Catalyst
@@ -124,7 +125,7 @@ def holdings_panel_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates, fx_rates, holdings = _inputs(spark, data_dir)
     with open(_PANEL_SPARK_SQL_FILE, encoding="utf-8") as fh:
         text = fh.read()
-    small = fx_ops.rates_are_small(fx_rates)
+    small = fx_ops.rates_are_small(fx_rates, max_quotes=max_quotes)
     text = (text.replace("{anchor_hint}", "/*+ BROADCAST(b) */" if small else "")
             .replace("{rate_hint}", "/*+ BROADCAST(r) */" if small else ""))
     return spark.sql(text, estimates=estimates, fx_rates=fx_rates, holdings=holdings)

@@ -75,3 +75,15 @@ def test_rate_table_size_is_proven_from_the_quote_count(spark, sf001):
     assert fx.rates_are_small(quotes, max_quotes=n)
     assert not fx.rates_are_small(quotes, max_quotes=n - 1)
     assert fx.usd_cross_rates(quotes).count() <= n * n
+
+
+def test_sql_panel_drops_its_broadcast_hints_above_the_quote_limit(spark, sf001, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = panel.holdings_panel_sql(spark, sf001)
+        plain = panel.holdings_panel_sql(spark, sf001, max_quotes=0)
+        assert "BroadcastExchange" in plan_text(hinted, capsys)
+        assert "BroadcastExchange" not in plan_text(plain, capsys)
+        assert sorted(hinted.collect()) == sorted(plain.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
