@@ -89,3 +89,18 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the passages removed that an earlier document holds:
     ``doc_id, text, n_removed_lines``."""
     return remove_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def drop_repeated_passages(docs: DataFrame, **cutting) -> DataFrame:
+    """``docs`` without repeated passages and without documents of which nothing is left.
+
+    Columns stay as they are, but ``n_chars`` is the new length where text was removed.
+    Documents that had no words before stay.
+    """
+    cut = remove_repeated_chunks(docs, **cutting)
+    changed = F.col("n_removed_lines") > 0
+    cut = cut.where(~changed | F.col("text").rlike(WORD_CHARACTER))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast("long"))
+                             .otherwise(F.col("n_chars")))
+    return cut.select(docs.columns)

@@ -181,3 +181,12 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken",
                                     "copies")
+
+
+def take_mix(docs: DataFrame, **settings) -> DataFrame:
+    """The documents that the mix takes, with ``copies``, how often each is to be read."""
+    taken = mix_sources(docs, **settings).where("copies > 0").select(
+        F.col("doc_id").alias("taken_id"), F.col("copies").alias("taken_copies")) \
+        .dropDuplicates(["taken_id"])
+    return docs.join(taken, docs.doc_id == taken.taken_id).withColumn(
+        "copies", F.col("taken_copies")).drop("taken_id", "taken_copies")

@@ -137,3 +137,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "score", "kept")
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, all columns as they are.
+
+    The models are fitted on ``docs`` itself and the trusted ones among them.
+    """
+    ratios = fit_log_ratios(docs, trusted_documents(labels))
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    return judge_quality(whole, ratios).where("kept").select("row.*")
