@@ -43,7 +43,9 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet in the shared checkpoint folder and read back.
 
     This cuts the lineage and survives lost executors. The session's owner clears the
-    checkpoint folder; each call writes a folder of its own.
+    checkpoint folder; each call writes a folder of its own. A table of distinct keys that
+    is stored before a join on them also leaves Spark free to split a hot key's partition,
+    which it can't do right above the aggregate.
     """
     path = work_path(df.sparkSession, "text", uuid.uuid4().hex)
     df.write.option("compression", "zstd").parquet(path)

@@ -64,8 +64,9 @@ def remove_repeated_chunks(docs: DataFrame, **cutting) -> DataFrame:
     """
     at = F.struct("doc_id", "start")
     chunks = _chunks(docs, **cutting)
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("times"), F.min(at).alias("first"))
-    found = stored(chunks.join(repeated.where("times > 1").select("hash", "first"), "hash")
+    repeated = stored(chunks.groupBy("hash").agg(
+        F.count("*").alias("times"), F.min(at).alias("first")).where("times > 1"))
+    found = stored(chunks.join(repeated.select("hash", "first"), "hash")
                    .withColumn("is_first", at == F.col("first")))
     firsts = found.where("is_first").select("hash", F.col("chunk").alias("first_chunk")) \
         .dropDuplicates(["hash"])

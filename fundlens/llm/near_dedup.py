@@ -147,7 +147,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     texts = stored(sketched.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
     placed = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     buckets = stored(placed.join(shared.select("bucket"), "bucket"))
     candidates = buckets.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(candidates, "doc_id"),
@@ -156,10 +156,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     roots = candidates.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root"))
     for turn in range(STAR_ROUNDS + 1):
         members = buckets.join(roots, "id")
-        open_ = members.groupBy("bucket").agg(
+        open_ = stored(members.groupBy("bucket").agg(
             F.min(F.struct(F.lit(0).alias("rank") if turn == 0 else
                            F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "root")).alias("star"),
-            F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+            F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"))
         if turn < STAR_ROUNDS:
             pairs = members.join(open_, "bucket").where("root != star.root").select(
                 F.col("id").alias("a"), F.col("star.id").alias("b"),
