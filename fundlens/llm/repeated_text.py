@@ -151,8 +151,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR_
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     found = docs.mapInArrow(cut, "doc_id long, start long, windows long, shift long, anchor long, "
                                  "passage long")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = stored(found.join(shared, "anchor"))
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = stored(found.join(again.select("anchor"), "anchor"))
     firsts = stored(shared.groupBy("anchor", "passage").agg(
         F.min(F.struct("doc_id", "start", "windows", "shift")).alias("first"),
         F.count("*").alias("times")))
