@@ -6,9 +6,10 @@ agree in a register with the probability Jaccard similarity of the documents. Si
 are cut into bands, documents that share a band are compared by their exact shingle sets,
 and connected documents form a class.
 
-Equal texts are merged first. Within a band bucket every text is compared with one
-representative, not with all others, round after round; texts already in one class are
-not compared again. What is still apart then is compared directly.
+Equal texts are merged first. Then, round after round, every text is compared with one
+partner from its band buckets that isn't in its class yet, so the work of a round grows
+with the texts and not with their pairs. Rounds go on until one links nothing. What is
+still apart in small buckets is compared directly.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
-STAR_ROUNDS = 3  # rounds with one representative per bucket before the rest is compared
+STAR_ROUNDS = 3   # least rounds in which each text meets one partner of its buckets
+SMALL_BUCKET = 64  # members up to which texts still apart are all compared
 
 
 def weighted_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,6 +136,27 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         shared >= similarity * (size_a + size_b - shared))
 
 
+def _apart(buckets: DataFrame, roots: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Members of all buckets with their classes, and the buckets that hold more than one
+    class: each with its size and the member that is this turn's partner for the others."""
+    members = buckets.join(roots, "id")
+    rank = F.lit(0).cast("long") if turn == 0 else F.xxhash64("id", F.lit(turn))
+    apart = members.groupBy("bucket").agg(
+        F.min(F.struct(rank.alias("rank"), "id", "root")).alias("star"), F.count("*").alias("n"),
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return members, stored(apart)
+
+
+def _merge(roots: DataFrame, similar: DataFrame) -> tuple[DataFrame, bool]:
+    """``roots`` after joining the classes of similar texts, and whether there were any."""
+    links = stored(similar.select(F.col("own").alias("a"), F.col("root").alias("b")).distinct())
+    if links.isEmpty():
+        return roots, False
+    merged = components(links).select(F.col("node").alias("old"), F.col("root").alias("new"))
+    return stored(roots.join(merged, roots.root == merged.old, "left").select(
+        "id", F.coalesce("new", "root").alias("root"))), True
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
                            shingle_words: int = SHINGLE_WORDS, bands: int = BANDS,
                            band_rows: int = BAND_ROWS) -> DataFrame:
@@ -153,31 +176,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     sets = stored(shingle_sets(docs.select("doc_id", "text").join(candidates, "doc_id"),
                                shingle_words).dropDuplicates(["doc_id"]))
 
-    roots = candidates.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root"))
-    for turn in range(STAR_ROUNDS + 1):
-        members = buckets.join(roots, "id")
-        open_ = stored(members.groupBy("bucket").agg(
-            F.min(F.struct(F.lit(0).alias("rank") if turn == 0 else
-                           F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "root")).alias("star"),
-            F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"))
-        if turn < STAR_ROUNDS:
-            pairs = members.join(open_, "bucket").where("root != star.root").select(
-                F.col("id").alias("a"), F.col("star.id").alias("b"),
-                F.col("root").alias("a_root"), F.col("star.root").alias("b_root"))
-        else:
-            left = members.join(open_.select("bucket"), "bucket")
-            right = left.withColumnsRenamed({"id": "b", "root": "b_root"})
-            pairs = left.withColumnsRenamed({"id": "a", "root": "a_root"}).join(
-                right, "bucket").where("a_root < b_root").select("a", "b", "a_root", "b_root")
-        pairs = stored(pairs.distinct())
+    roots = stored(candidates.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root")))
+    turn, linked = 0, True
+    while turn < STAR_ROUNDS or linked:
+        members, apart = _apart(buckets, roots, turn)
+        # One partner for each text, so that a round never grows beyond the texts.
+        pairs = members.join(apart, "bucket").where("root != star.root").groupBy("id").agg(
+            F.min(F.struct("star.rank", F.col("star.id").alias("id"),
+                           F.col("star.root").alias("root"), F.col("root").alias("own"))).alias("star"))
+        pairs = stored(pairs.select(F.col("id").alias("a"), "star.own", F.col("star.id").alias("b"),
+                                    "star.root"))
         if pairs.isEmpty():
             break
-        links = stored(_similar(pairs, sets, similarity).select(
-            F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct())
-        if not links.isEmpty():
-            merged = components(links).select(F.col("node").alias("old"), F.col("root").alias("new"))
-            roots = stored(roots.join(merged, roots.root == merged.old, "left").select(
-                "id", F.coalesce("new", "root").alias("root")))
+        roots, linked = _merge(roots, _similar(pairs, sets, similarity))
+        turn += 1
+    members, apart = _apart(buckets, roots, turn)
+    left = members.join(apart.where(F.col("n") <= SMALL_BUCKET).select("bucket"), "bucket")
+    right = left.select("bucket", F.col("id").alias("b"), F.col("root").alias("other"))
+    pairs = stored(left.join(right, "bucket").where("root < other").select(
+        F.col("id").alias("a"), F.col("root").alias("own"), "b", F.col("other").alias("root"))
+        .distinct())
+    roots, _ = _merge(roots, _similar(pairs, sets, similarity))
     classes = texts.join(roots, "id", "left").select(
         F.col("digest").alias("text_digest"), F.coalesce("root", "id").alias("class_id"))
     return sketched.join(classes, F.col("digest") == F.col("text_digest"), "left").select(
