@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 from fundlens.llm.arrays import blocks
 from fundlens.llm.common import stored, table
 
-OWN_CLASSES = 16        # the most frequent tokens have a class each
-ENDING_CLASSES = 16     # other tokens share classes by their last two bytes
+OWN_CLASSES = 8        # the most frequent tokens have a class each
+ENDING_CLASSES = 8     # other tokens share classes by their last two bytes
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 FEATURE_BINS = 1 << 12  # hash bins of each kind of feature
 FEATURES = 3
 COMMON_TOKENS = 100_000  # tokens whose counts every task holds; others are joined
-ROUNDS = 2
+ROUNDS = 1
 STEP_TOKENS = 8192
 END = b"\n"             # closes every text; no word contains it
-SUM_TASKS = 8
+SUM_TASKS = 8           # tasks that add up the changes of all others
+LEAST_LOGIT = -30.0     # below the best class; keeps numbers in the fast range
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -100,10 +101,10 @@ def encode(texts: list[bytes | None], model: TokenModel):
 
 
 def class_probabilities(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    z = weights[0][features[0]] + bias
+    z = weights[0].take(features[0], axis=0) + bias
     for k in range(1, FEATURES):
-        z += weights[k][features[k]]
-    np.exp(z - z.max(axis=1, keepdims=True), out=z)
+        z += weights[k].take(features[k], axis=0)
+    np.exp(np.maximum(z - z.max(axis=1, keepdims=True), np.float32(LEAST_LOGIT)), out=z)
     z /= z.sum(axis=1, keepdims=True)
     return z
 
@@ -118,9 +119,9 @@ def train_step(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, b
         order = np.argsort(features[k], kind="stable")
         bins = features[k][order]
         new = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])
-        total = np.add.reduceat(error[order], new, axis=0)
+        total = np.add.reduceat(error.take(order, axis=0), new, axis=0)
         # Mean error of the bin's tokens, damped for bins with few of them.
-        seen = np.diff(np.r_[new, len(bins)])[:, None]
+        seen = np.diff(np.r_[new, len(bins)])[:, None].astype(np.float32)
         weights[k][bins[new]] -= rate * total / (seen + 4)
 
 
@@ -139,7 +140,7 @@ def train_round(docs: DataFrame, model: TokenModel, rate: float) -> tuple[np.nda
                 train_step(features[:, part], classes[part], weights, bias, rate)
             seen += len(classes)
         change = np.concatenate([(weights - model.weights).ravel(), bias - model.bias])
-        yield pa.record_batch([pa.array([int(seen) % 1009]), pa.array([seen]), pa.array(
+        yield pa.record_batch([pa.array([seen % SUM_TASKS]), pa.array([seen]), pa.array(
             [(change * seen).astype(np.float32).tobytes()], pa.binary())], ["part", "seen", "change"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +149,9 @@ def train_round(docs: DataFrame, model: TokenModel, rate: float) -> tuple[np.nda
             for n, change in zip(batch.column("seen").to_pylist(), batch.column("change")):
                 seen += n
                 total += np.frombuffer(change.as_buffer(), np.float32)
-        yield pa.record_batch([pa.array([seen]), pa.array([total.tobytes()], pa.binary())],
-                              ["seen", "change"])
+        if seen:
+            yield pa.record_batch([pa.array([seen]), pa.array([total.tobytes()], pa.binary())],
+                                  ["seen", "change"])
 
     model_size = model.weights.size + model.bias.size
     changes = docs.select("text").mapInArrow(learn, "part long, seen long, change binary")
