@@ -157,7 +157,7 @@ def train_round(docs: DataFrame, model: TokenModel, rate: float) -> tuple[np.nda
     changes = docs.select("text").mapInArrow(learn, "part long, seen long, change binary")
     sums = changes.repartition(SUM_TASKS, "part").mapInArrow(add, "seen long, change binary").collect()
     seen = sum(r["seen"] for r in sums)
-    total = sum(np.frombuffer(r["change"]) for r in sums) / max(seen, 1)
+    total = sum((np.frombuffer(r["change"]) for r in sums), np.zeros(model_size)) / max(seen, 1)
     return (model.weights + total[:model.weights.size].reshape(model.weights.shape).astype(np.float32),
             model.bias + total[model.weights.size:].astype(np.float32))
 
