@@ -80,13 +80,9 @@ def market_response_sample(clean: DataFrame, markets, base: str = "USD") -> Data
         F.col("asset").cast("double"))
 
 
-def distinct_dates(sample: DataFrame, date: str = "rdate", limit: int | None = None) -> list:
-    """The sample's distinct non-missing dates in order, or, when there are more than
-    ``limit`` of them, some ``limit + 1`` of them (enough to tell that the limit is
-    exceeded without gathering every date)."""
+def distinct_dates(sample: DataFrame, date: str = "rdate") -> list:
+    """The sample's distinct non-missing dates in order."""
     found = sample.select(date).where(F.col(date).isNotNull()).distinct()
-    if limit is not None:
-        found = found.limit(limit + 1)
     return sorted(r[0] for r in found.collect())
 
 
@@ -248,7 +244,7 @@ def absorb_alternating(sample: DataFrame, columns, fund: str = "fundno", date: s
     fw = Window.partitionBy(fund)
     n_dates = int(base.select(date).distinct().count())
     small_dates = n_dates <= BROADCAST_ROW_LIMIT
-    cur = base
+    cur, held = base, None
     for it in range(1, max_iter + 1):
         fdm = cur.select(fund, date, *keep,
                          *[F.col(c).alias(f"__o_{c}") for c in cols],
@@ -260,15 +256,17 @@ def absorb_alternating(sample: DataFrame, columns, fund: str = "fundno", date: s
         nxt = materialize(nxt) if it % checkpoint_every == 0 else nxt.cache()
         delta = nxt.agg(F.greatest(*[F.max(F.abs(F.col(c) - F.col(f"__o_{c}")))
                                      for c in cols]).alias("d")).first()["d"] or 0.0
-        if cur is not base:
-            cur.unpersist()
-        cur = nxt.select(fund, date, *keep, *cols)
+        if held is not None:
+            held.unpersist()
+        cur, held = nxt.select(fund, date, *keep, *cols), nxt
         if delta <= tol * scale:
             edges = base.select(fund, date)
             info = dict(_sample_stats(base, fund, cols),
                         dates=n_dates,
                         components=connected_components(edges, fund, date), iterations=it)
-            return materialize(cur), info
+            out = materialize(cur)
+            held.unpersist()
+            return out, info
     raise RuntimeError(f"alternating demeaning did not converge in {max_iter} rounds")
 
 

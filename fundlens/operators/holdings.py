@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.reuse import spread
@@ -61,6 +61,13 @@ def foreign_fund_quarters(positions: DataFrame, changes: DataFrame,
             .select("rdate", "fundno").distinct())
 
 
+def in_dollars(value: Column, rate: Column) -> Column:
+    """``value`` converted at ``rate`` units per dollar. A rate of zero raises an error,
+    whatever the session's ANSI setting."""
+    return F.when(rate == 0, F.raise_error(F.lit("a dollar rate is zero")).cast("double")) \
+        .otherwise(value / rate)
+
+
 def matched_positions(positions: DataFrame, changes: DataFrame, rates: DataFrame,
                       home_code: str = HOME_MARKET_CODE) -> DataFrame:
     """Positions of foreign fund-quarters with their forecast change and dollar rate,
@@ -76,9 +83,9 @@ def matched_positions(positions: DataFrame, changes: DataFrame, rates: DataFrame
     return rated.select(
         "fundno", "rdate", "cusip", "market", "eps_diff", "usd_to_currency_rate", "amt",
         "chg_amt", "assets",
-        (F.col("eps_diff") / r).alias("usd_eps_diff"),
-        (F.col("amt") / r).alias("usd_amt"),
-        (F.col("chg_amt") / r).alias("usd_chg_amt"))
+        in_dollars(F.col("eps_diff"), r).alias("usd_eps_diff"),
+        in_dollars(F.col("amt"), r).alias("usd_amt"),
+        in_dollars(F.col("chg_amt"), r).alias("usd_chg_amt"))
 
 
 def holdings_panel(positions: DataFrame, changes: DataFrame, rates: DataFrame,
@@ -100,9 +107,9 @@ def holdings_panel(positions: DataFrame, changes: DataFrame, rates: DataFrame,
     r = F.col("usd_to_currency_rate")
     has_rate = F.col("__rate_row").isNotNull()
     grouped = (rated.groupBy("fundno", "rdate", "market").agg(
-        F.avg(F.col("eps_diff") / r).alias("eps_diff"),
-        F.avg(F.col("amt") / r).alias("amt"),
-        F.avg(F.col("chg_amt") / r).alias("chg_amt"),
+        F.avg(in_dollars(F.col("eps_diff"), r)).alias("eps_diff"),
+        F.avg(in_dollars(F.col("amt"), r)).alias("amt"),
+        F.avg(in_dollars(F.col("chg_amt"), r)).alias("chg_amt"),
         F.avg(F.when(has_rate, F.col("assets"))).alias("asset"),
         F.count_if(has_rate).alias("__rated"),
         F.max(F.coalesce(F.col("market") != home_code, F.lit(False))).alias("__foreign")))

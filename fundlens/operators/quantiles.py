@@ -129,11 +129,17 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCUR
 
 def approx_quantiles(df: DataFrame, column: str, probs, accuracy: int = DEFAULT_ACCURACY):
     """Approximate quantiles from one sketch aggregate: each result's rank is within
-    ``n / accuracy`` of the exact rank. Returns ``(n, [q for each prob])``."""
+    ``n / accuracy`` of the exact rank. Returns ``(n, [q for each prob])``.
+
+    The sketch gives the values at both ranks around the wanted one, and the result lies
+    between them as an exact quantile does.
+    """
     vals = _long_values(df, [column])
-    row = vals.agg(F.count("v").alias("n"),
-                   F.percentile_approx("v", list(probs), accuracy).alias("q")).first()
-    n = int(row["n"])
+    n = vals.agg(F.count("v")).first()[0]
     if n == 0:
         return 0, [None] * len(probs)
-    return n, [float(x) for x in row["q"]]
+    wanted = [_ranks(n, p) for p in probs]
+    at = [(rank + 0.5) / n for _, lo, hi in wanted for rank in (lo, hi)]
+    found = vals.agg(F.percentile_approx("v", at, accuracy)).first()[0]
+    return n, [float(lo + (r - below) * (hi - lo))
+               for (r, below, _), lo, hi in zip(wanted, found[::2], found[1::2])]

@@ -16,30 +16,18 @@ from fundlens.reuse import materialize
 
 OUTCOME = "chg_amt"
 COLUMNS = [OUTCOME] + fe.RESPONSE_TERMS
-# Above this many report dates the dense date-by-date system of the exact method is
-# replaced by alternating demeaning.
-MAX_EXACT_DATES = 2000
-
-
-def absorb_effects(sample: DataFrame, columns, method: str = "auto"):
-    """Absorb fund and date effects from ``columns``: exactly unless the panel has more
-    than ``MAX_EXACT_DATES`` report dates (or ``method`` says otherwise); the residuals
-    come back checkpointed."""
-    dates = None
-    if method in ("auto", "exact"):
-        found = fe.distinct_dates(sample, "rdate", limit=MAX_EXACT_DATES)
-        if len(found) <= MAX_EXACT_DATES:
-            dates = found
-        if method == "auto":
-            method = "exact" if dates is not None else "alternating"
-    if method == "exact":
-        resid, info = fe.absorb_exact(sample, columns, dates=dates)
-    else:
-        resid, info = fe.absorb_alternating(sample, columns)
+
+
+def absorb_effects(sample: DataFrame, columns, method: str = "exact"):
+    """Absorb fund and date effects from ``columns``, exactly or, if asked for, by
+    ``alternating`` demeaning; the residuals come back checkpointed. The exact method
+    solves one equation per report date, of which a study window has forty."""
+    absorb = fe.absorb_alternating if method == "alternating" else fe.absorb_exact
+    resid, info = absorb(sample, columns)
     return materialize(resid), info
 
 
-def _absorbed(spark: SparkSession, data_dir: str, method: str = "auto"):
+def _absorbed(spark: SparkSession, data_dir: str, method: str = "exact"):
     sample = materialize(fe.response_sample(clean_panel(spark, data_dir)))
     resid, info = absorb_effects(sample, COLUMNS, method)
     return sample, resid, info
@@ -60,7 +48,7 @@ def _term_table(spark: SparkSession, fit: dict, se_key: str, df_resid,
                      F.lit(fit["nobs"]).cast("bigint").alias("nobs"))
 
 
-def response_fit(spark: SparkSession, data_dir: str, method: str = "auto") -> dict:
+def response_fit(spark: SparkSession, data_dir: str, method: str = "exact") -> dict:
     """The fitted regression as a dict of estimates, errors and fit statistics."""
     sample, resid, info = _absorbed(spark, data_dir, method)
     return fe.fit_absorbed(resid, sample, OUTCOME, fe.RESPONSE_TERMS, info, cluster="rdate")

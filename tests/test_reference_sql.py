@@ -47,9 +47,36 @@ def test_approximate_bounds_are_within_rank_tolerance(spark, sf001):
     lo, hi, n = ops.trim_bounds_approx(valid)
     assert n == len(vals)
     for q, p in ((lo, 0.01), (hi, 0.99)):
-        ranks = np.nonzero(vals == q)[0]
+        # The places in the sorted values between which the result lies.
+        first = np.searchsorted(vals, q, "left") - (q not in vals)
+        last = np.searchsorted(vals, q, "right") - (q in vals)
         target = (n - 1) * p
-        assert ranks.size and np.min(np.abs(ranks - target)) <= 0.001 * n + 1
+        assert first - 0.001 * n <= target <= last + 0.001 * n
+
+
+@pytest.mark.parametrize("n", [1, 100, 800, 5000])
+def test_approximate_quantiles_of_small_panels(spark, n):
+    from fundlens.operators.quantiles import approx_quantiles
+    values = spark.range(n).selectExpr("double(id) AS x")
+    found, (lo, hi) = approx_quantiles(values, "x", [0.01, 0.99])
+    assert found == n
+    assert abs(lo - 0.01 * (n - 1)) <= 0.001 * n and abs(hi - 0.99 * (n - 1)) <= 0.001 * n
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_held_zero_rate_is_an_error(spark, ansi):
+    from pyspark.sql import functions as F
+    from fundlens.operators.holdings import in_dollars
+    rates = spark.createDataFrame([(6.0, 2.0), (1.0, None), (None, 4.0)], "v double, r double")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        dollars = in_dollars(F.col("v"), F.col("r"))
+        assert rates.agg(F.avg(dollars)).first()[0] == 3.0
+        with pytest.raises(Exception, match="rate is zero"):
+            rates.selectExpr("v", "0D AS r").agg(F.avg(dollars)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_stage_counts_never_grow(spark, odd):
