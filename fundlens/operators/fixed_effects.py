@@ -300,7 +300,7 @@ def fit_absorbed(resid: DataFrame, raw: DataFrame, y: str, xs, info: dict,
     tss_raw = var[y_c] * n
     absorbed_df = info["funds"] + info["dates"] - info["components"]
     res = solve_normal(m[:k, :k], m[:k, k], m[k, k], n, intercept=False, ref=ref,
-                       extra_df=absorbed_df)
+                       extra_df=absorbed_df, count_all=True)
     out = {"coef": res["coef"], "se": res["se"], "df_resid": res["df_resid"],
            "rss": res["rss"], "nobs": n, "keep": res["keep"],
            "r2": 1 - res["rss"] / tss_raw if tss_raw > 0 else None,
@@ -318,7 +318,7 @@ def fit_absorbed(resid: DataFrame, raw: DataFrame, y: str, xs, info: dict,
         s = np.array([[float(r[f"__s{j}"]) for j in keep] for r in scores])
         meat = s.T @ s
         inv = res["xtx_inv"]
-        big_k = len(keep) + info["funds"]
+        big_k = k + info["funds"]
         vc = inv @ meat @ inv
         if g > 1 and n > big_k:
             vc = vc * (g / (g - 1)) * ((n - 1) / (n - big_k))

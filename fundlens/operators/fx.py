@@ -28,31 +28,6 @@ def quarter_end_quotes(fx_rates: DataFrame, via: str = VIA_CURRENCY,
                           & is_quarter_end("datadate"))
 
 
-# Most quarter-end quotes for which the rate table is broadcast. Every rate row pairs one
-# quote with one same-day anchor quote (itself a quote), so this many quotes give at most
-# its square in rate rows.
-MAX_BROADCAST_QUOTES = 1000
-
-
-def rates_are_small(fx_rates: DataFrame, via: str = VIA_CURRENCY,
-                    start: dt.date = STUDY_START, end: dt.date = STUDY_END,
-                    max_quotes: int = MAX_BROADCAST_QUOTES) -> bool:
-    """Whether the rate table built from ``fx_rates`` is proven small enough to broadcast:
-    at most ``max_quotes`` quarter-end quotes, counted by one filtered scan that stops at
-    the limit."""
-    quotes = quarter_end_quotes(fx_rates, via, start, end)
-    return quotes.limit(max_quotes + 1).count() <= max_quotes
-
-
-def cross_rates_for_join(fx_rates: DataFrame, via: str = VIA_CURRENCY,
-                         base: str = BASE_CURRENCY, start: dt.date = STUDY_START,
-                         end: dt.date = STUDY_END) -> DataFrame:
-    """:func:`usd_cross_rates`, marked for broadcast when :func:`rates_are_small` proves
-    its size; otherwise unmarked, so the join it enters stays a shuffle join."""
-    rates = usd_cross_rates(fx_rates, via, base, start, end)
-    return F.broadcast(rates) if rates_are_small(fx_rates, via, start, end) else rates
-
-
 def usd_cross_rates(fx_rates: DataFrame, via: str = VIA_CURRENCY, base: str = BASE_CURRENCY,
                     start: dt.date = STUDY_START, end: dt.date = STUDY_END) -> DataFrame:
     """Units of each currency per unit of ``base`` on quarter-end days.
@@ -69,3 +44,16 @@ def usd_cross_rates(fx_rates: DataFrame, via: str = VIA_CURRENCY, base: str = BA
             .otherwise(F.round(F.col("exratd") / F.col("__anchor"), 6).cast("double")))
     return (quotes.join(anchor, "datadate")
             .select("datadate", "tocurd", rate.alias("usd_to_currency_rate")))
+
+
+def dollars_per_unit(rates: DataFrame) -> DataFrame:
+    """Per ``rdate`` and ``market`` (a currency), the mean of ``1 / rate`` as ``dollars``.
+
+    A mean of ``x / rate`` over every pair of a value and a rate is the mean of ``x`` times
+    this, so repeated rates count as often as they occur. ``zero_rate`` marks currencies
+    with a rate of zero, which only matter to those who hold them.
+    """
+    rate = F.col("usd_to_currency_rate")
+    return rates.groupBy(F.col("datadate").alias("rdate"), F.col("tocurd").alias("market")).agg(
+        F.avg(F.when(rate != 0, 1 / rate)).alias("dollars"),
+        F.bool_or(rate == 0).alias("zero_rate"))

@@ -5,12 +5,10 @@ Plan shape at scale. Holdings are by far the largest input; they are scanned onc
 their filters pushed to Parquet, and joined to the forecast changes on ``(cusip, rdate)``
 in a shuffle join. Hashing on both keys spreads a widely held security over its report
 dates, and adaptive execution splits any partition that is still skewed (or turns the
-join into a broadcast when the measured forecast side is small). The rate table is
-bounded by the calendar and currency list; callers pass it marked for broadcast once its
-size is proven (``fx.cross_rates_for_join``), and unmarked it is joined by shuffle. The panel aggregate is
+join into a broadcast when the measured forecast side is small). The panel aggregate is
 partial before its shuffle, so a fund holding a tenth of all rows costs one partial row
-per map task. The foreign fund-quarter test runs on the aggregated panel, not on the
-positions.
+per map task. The foreign fund-quarter test and the dollar rates meet the aggregated panel,
+not the positions: market and date, and so the rate, are fixed within a panel group.
 """
 
 from __future__ import annotations
@@ -20,9 +18,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.reuse import spread
 from fundlens.functions.expressions import (STUDY_END, STUDY_START, in_window,
                                             position_value, round_half_away)
+from fundlens.operators.fx import dollars_per_unit, usd_cross_rates
+from fundlens.reuse import spread
 
 HOME_COUNTRY = "UNITED STATES"
 HOME_MARKET_CODE = "US"
@@ -68,17 +67,22 @@ def in_dollars(value: Column, rate: Column) -> Column:
         .otherwise(value / rate)
 
 
+def _of_foreign_fund_quarters(rows: DataFrame, home_code: str) -> DataFrame:
+    """Those ``rows`` whose fund-quarter has a row of a market other than ``home_code``."""
+    fund_quarter = Window.partitionBy("fundno", "rdate")
+    return rows.withColumn("__foreign", F.bool_or(F.col("market") != home_code).over(
+        fund_quarter)).where("__foreign").drop("__foreign")
+
+
 def matched_positions(positions: DataFrame, changes: DataFrame, rates: DataFrame,
                       home_code: str = HOME_MARKET_CODE) -> DataFrame:
     """Positions of foreign fund-quarters with their forecast change and dollar rate,
-    each converted to dollars, before averaging. Every match is a row."""
-    matched = match_forecasts(positions, changes)
-    target = (matched.where(F.col("market") != home_code)
-              .select("rdate", "fundno").distinct())
+    each converted to dollars, before averaging. Every match is a row. Positions are
+    matched once; a window over each fund-quarter tells whether it is foreign."""
+    matched = _of_foreign_fund_quarters(match_forecasts(positions, changes), home_code)
     rate = rates.select(F.col("datadate").alias("rdate"), F.col("tocurd").alias("curcode"),
                         "usd_to_currency_rate")
     rated = matched.join(rate, ["rdate", "curcode"])
-    rated = rated.join(target, ["rdate", "fundno"], "left_semi")
     r = F.col("usd_to_currency_rate")
     return rated.select(
         "fundno", "rdate", "cusip", "market", "eps_diff", "usd_to_currency_rate", "amt",
@@ -95,32 +99,22 @@ def holdings_panel(positions: DataFrame, changes: DataFrame, rates: DataFrame,
 
     Means: ``eps_diff`` to 3 decimals, amounts and ``asset`` to whole units, ties away
     from zero. Only fund-quarters holding at least one matched security whose market
-    differs from ``home_code`` are kept. That test counts matches that have no rate,
-    so the rate join is a left join here: unmatched rows feed the test but no mean, and
-    a group is kept only if a rate row matched (the inner-join result; a matched rate
-    may itself be missing, which makes the converted means missing).
+    differs from ``home_code`` are kept, and of those the markets that have a rate. The test
+    also counts matches without a rate. A rate that is missing makes the converted means
+    missing; a rate of zero in a held market is an error.
     """
-    matched = match_forecasts(positions, changes)
-    rate = rates.select(F.col("datadate").alias("rdate"), F.col("tocurd").alias("curcode"),
-                        "usd_to_currency_rate", F.lit(True).alias("__rate_row"))
-    rated = matched.join(rate, ["rdate", "curcode"], "left")
-    r = F.col("usd_to_currency_rate")
-    has_rate = F.col("__rate_row").isNotNull()
-    grouped = (rated.groupBy("fundno", "rdate", "market").agg(
-        F.avg(in_dollars(F.col("eps_diff"), r)).alias("eps_diff"),
-        F.avg(in_dollars(F.col("amt"), r)).alias("amt"),
-        F.avg(in_dollars(F.col("chg_amt"), r)).alias("chg_amt"),
-        F.avg(F.when(has_rate, F.col("assets"))).alias("asset"),
-        F.count_if(has_rate).alias("__rated"),
-        F.max(F.coalesce(F.col("market") != home_code, F.lit(False))).alias("__foreign")))
-    fq = Window.partitionBy("fundno", "rdate")
-    kept = (grouped.withColumn("__fq_foreign", F.max("__foreign").over(fq))
-            .where(F.col("__fq_foreign") & (F.col("__rated") > 0)))
-    return kept.select(
+    means = match_forecasts(positions, changes).groupBy("fundno", "rdate", "market").agg(
+        F.avg("eps_diff").alias("eps_diff"), F.avg("amt").alias("amt"),
+        F.avg("chg_amt").alias("chg_amt"), F.avg("assets").alias("asset"))
+    dollars = F.when(F.col("zero_rate"), F.raise_error(F.lit("a dollar rate is zero"))
+                     .cast("double")).otherwise(F.col("dollars"))
+    priced = _of_foreign_fund_quarters(means, home_code).join(
+        dollars_per_unit(rates), ["rdate", "market"]).withColumn("dollars", dollars)
+    return priced.select(
         "fundno", "rdate", "market",
-        round_half_away("eps_diff", 3).alias("eps_diff"),
-        round_half_away("amt", 0).alias("amt"),
-        round_half_away("chg_amt", 0).alias("chg_amt"),
+        round_half_away(F.col("eps_diff") * F.col("dollars"), 3).alias("eps_diff"),
+        round_half_away(F.col("amt") * F.col("dollars"), 0).alias("amt"),
+        round_half_away(F.col("chg_amt") * F.col("dollars"), 0).alias("chg_amt"),
         round_half_away("asset", 0).alias("asset"))
 
 
@@ -129,7 +123,6 @@ def build_holdings_panel(estimates: DataFrame, fx_rates: DataFrame, holdings: Da
                          start: dt.date = STUDY_START, end: dt.date = STUDY_END) -> DataFrame:
     """The raw panel from the three raw inputs."""
     from fundlens.operators.estimates import eps_forecast_change
-    from fundlens.operators.fx import cross_rates_for_join
     return holdings_panel(position_values(holdings, start, end),
                           eps_forecast_change(estimates, start, end),
-                          cross_rates_for_join(fx_rates, start=start, end=end), home_code)
+                          usd_cross_rates(fx_rates, start=start, end=end), home_code)

@@ -72,12 +72,12 @@ def identified_set(sxx: np.ndarray, ref: np.ndarray, tol: float = COLLINEAR_TOL)
 
 def solve_normal(sxx: np.ndarray, sxy: np.ndarray, syy: float, n: int, *,
                  intercept: bool, xbar=None, ybar: float = 0.0, ref=None,
-                 extra_df: int = 0, tol: float = COLLINEAR_TOL):
+                 extra_df: int = 0, tol: float = COLLINEAR_TOL, count_all: bool = False):
     """Least squares from cross-products.
 
     ``sxx, sxy, syy`` are centred when ``intercept`` is true and raw otherwise.
     ``extra_df`` counts parameters absorbed elsewhere (fixed effects) for the residual
-    degrees of freedom. Returns a dict with ``coef`` and ``se`` (intercept first when
+    degrees of freedom; with ``count_all`` collinear terms count there as well. Returns a dict with ``coef`` and ``se`` (intercept first when
     present; NaN marks an unidentified term), ``rank``, ``rss``, ``df_resid``, ``xtx_inv``
     and ``keep``.
     """
@@ -98,7 +98,7 @@ def solve_normal(sxx: np.ndarray, sxy: np.ndarray, syy: float, n: int, *,
         rss = float(syy)
     rss = max(rss, 0.0)
     rank = len(keep) + (1 if intercept else 0)
-    df_resid = int(n - rank - extra_df)
+    df_resid = int(n - (k + intercept if count_all else rank) - extra_df)
     sigma2 = rss / df_resid if df_resid > 0 else np.nan
     if keep and df_resid > 0:
         se[keep] = np.sqrt(sigma2 * np.diag(inv))
@@ -132,11 +132,13 @@ def _nan_to_none(values):
     return [None if not np.isfinite(v) else float(v) for v in values]
 
 
-def fit_ols(df: DataFrame, keys, y: str, xs, tol: float = COLLINEAR_TOL) -> DataFrame:
+def fit_ols(df: DataFrame, keys, y: str, xs, tol: float = COLLINEAR_TOL,
+            count_all: bool = False) -> DataFrame:
     """One least-squares fit with an intercept per group of ``keys`` (or overall).
 
     Returns one row per group: keys, ``nobs, rank, rss, tss, df_resid`` and arrays
-    ``coef`` and ``se`` ordered intercept, then ``xs``.
+    ``coef`` and ``se`` ordered intercept, then ``xs``. ``count_all`` takes collinear terms
+    off the residual degrees of freedom too.
     """
     keys = list(keys)
     xs = list(xs)
@@ -164,7 +166,8 @@ def fit_ols(df: DataFrame, keys, y: str, xs, tol: float = COLLINEAR_TOL) -> Data
                         cov[i, j] = cov[j, i] = v * n
                 means = np.array([float(r[f"__m{i}"]) for i in range(k + 1)])
                 res = solve_normal(cov[:k, :k], cov[:k, k], cov[k, k], n, intercept=True,
-                                   xbar=means[:k], ybar=means[k], tol=tol)
+                                   xbar=means[:k], ybar=means[k], tol=tol,
+                                   count_all=count_all)
                 rec = {kk: r[kk] for kk in keys}
                 rec.update(nobs=n, rank=res["rank"], rss=res["rss"], tss=float(cov[k, k]),
                            df_resid=res["df_resid"], coef=_nan_to_none(res["coef"]),

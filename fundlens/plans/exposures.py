@@ -54,7 +54,7 @@ def attribution_fit(profile: DataFrame, xs=exp_ops.ATTRIBUTION_XS) -> DataFrame:
     """The cross-fund least-squares fit of alpha on ``xs`` (by default the
     sensitivities and share)."""
     sample = exp_ops.attribution_sample(profile, xs=xs)
-    return ols.fit_ols(sample, [], "alpha", xs)
+    return ols.fit_ols(sample, [], "alpha", xs, count_all=True)
 
 
 def alpha_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from fundlens.operators import estimates as est_ops
 from fundlens.operators import fx as fx_ops
 from fundlens.operators import holdings as hold_ops
 from fundlens.plans.reference_sql import EST, PANEL, with_ctes
+from fundlens.reuse import broadcast_if_small
 from fundlens.sources.tables import read_table
 
 
@@ -29,7 +30,7 @@ def eps_filtered_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return est_ops.filter_eps_estimates(read_table(spark, data_dir, "estimates"))
 
 
-EPS_FILTERED_ESTIMATES_SQL = with_ctes(*EST, select="SELECT * FROM eps_filtered")
+EPS_FILTERED_ESTIMATES_SQL = with_ctes(*EST, select="SELECT * FROM quarterly_eps")
 
 
 def eps_consensus_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def eps_consensus_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return est_ops.nearest_snapshot(filtered)
 
 
-EPS_CONSENSUS_SNAPSHOT_SQL = with_ctes(*EST, select="SELECT * FROM eps_snapshot")
+EPS_CONSENSUS_SNAPSHOT_SQL = with_ctes(*EST, select="SELECT * FROM last_forecasts")
 
 
 def eps_forecast_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def eps_forecast_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return est_ops.eps_forecast_change(read_table(spark, data_dir, "estimates"))
 
 
-EPS_FORECAST_CHANGE_SQL = with_ctes(*EST, select="SELECT * FROM eps_change")
+EPS_FORECAST_CHANGE_SQL = with_ctes(*EST, select="SELECT * FROM forecast_changes")
 
 
 def usd_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def foreign_fund_quarters(spark: SparkSession, data_dir: str,
                                           est_ops.eps_forecast_change(estimates), home_code)
 
 
-FOREIGN_FUND_QUARTERS_SQL = with_ctes(*PANEL, select="SELECT * FROM target")
+FOREIGN_FUND_QUARTERS_SQL = with_ctes(*PANEL, select="SELECT * FROM foreign_quarters")
 
 
 def foreign_fund_quarters_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def foreign_fund_quarters_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FOREIGN_FUND_QUARTERS_USD_SQL = with_ctes(
-    *PANEL, select="SELECT DISTINCT rdate, fundno FROM matched WHERE market <> 'USD'")
+    *PANEL, select="SELECT DISTINCT rdate, fundno FROM matches WHERE market <> 'USD'")
 
 
 def matched_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def matched_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates, fx_rates, holdings = _inputs(spark, data_dir)
     return hold_ops.matched_positions(hold_ops.position_values(holdings),
                                       est_ops.eps_forecast_change(estimates),
-                                      fx_ops.cross_rates_for_join(fx_rates))
+                                      broadcast_if_small(fx_ops.usd_cross_rates(fx_rates)))
 
 
 MATCHED_POSITIONS_SQL = with_ctes(*PANEL, select="""
@@ -98,8 +99,7 @@ SELECT m.fundno, m.rdate, m.cusip, m.market, m.eps_diff, r.usd_to_currency_rate,
        m.amt, m.chg_amt, m.assets, m.eps_diff / r.usd_to_currency_rate AS usd_eps_diff,
        m.amt / r.usd_to_currency_rate AS usd_amt,
        m.chg_amt / r.usd_to_currency_rate AS usd_chg_amt
-FROM matched m
-JOIN target t ON t.rdate = m.rdate AND t.fundno = m.fundno
+FROM matches m SEMI JOIN foreign_quarters q ON q.rdate = m.rdate AND q.fundno = m.fundno
 JOIN usd_rates r ON r.tocurd = m.curcode AND r.datadate = m.rdate""")
 
 
@@ -114,21 +114,12 @@ HOLDINGS_PANEL_SQL = with_ctes(*PANEL, select="SELECT * FROM raw_panel")
 _PANEL_SPARK_SQL_FILE = os.path.join(os.path.dirname(__file__), "holdings_panel.sql")
 
 
-def holdings_panel_sql(spark: SparkSession, data_dir: str,
-                       max_quotes: int = fx_ops.MAX_BROADCAST_QUOTES) -> DataFrame:
-    """The raw panel from one Spark SQL statement over the three registered inputs.
-
-    The statement's common table expressions follow the study's stages; Catalyst
-    plans it as it plans the DataFrame version. The rate tables carry broadcast hints
-    only when the quarter-end quote count proves them small.
-    """
+def holdings_panel_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw panel from one Spark SQL statement over the three registered inputs, which
+    scans the positions once."""
     estimates, fx_rates, holdings = _inputs(spark, data_dir)
     with open(_PANEL_SPARK_SQL_FILE, encoding="utf-8") as fh:
-        text = fh.read()
-    small = fx_ops.rates_are_small(fx_rates, max_quotes=max_quotes)
-    text = (text.replace("{anchor_hint}", "/*+ BROADCAST(b) */" if small else "")
-            .replace("{rate_hint}", "/*+ BROADCAST(r) */" if small else ""))
-    return spark.sql(text, estimates=estimates, fx_rates=fx_rates, holdings=holdings)
+        return spark.sql(fh.read(), estimates=estimates, fx_rates=fx_rates, holdings=holdings)
 
 
 def panel_preview(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:

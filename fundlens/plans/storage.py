@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from fundlens.functions.expressions import STUDY_END, STUDY_START, in_window
+from fundlens.functions.expressions import STUDY_END, STUDY_START
 from fundlens.operators import cleaning as clean_ops
 from fundlens.operators import estimates as est_ops
 from fundlens.operators import exposures as exp_ops
@@ -26,9 +26,9 @@ from fundlens.operators import ols
 from fundlens.operators import returns as ret_ops
 from fundlens.plans import exposures as exp_plans
 from fundlens.plans import response as resp_plans
-from fundlens.reuse import broadcast_if_small, materialize
+from fundlens.reuse import materialize
 from fundlens.session import work_path
-from fundlens.sources.tables import read_table
+from fundlens.sources.tables import read_table, table_path
 
 PANEL_SCHEMA = T.StructType([
     T.StructField("fundno", T.LongType()), T.StructField("rdate", T.DateType()),
@@ -47,9 +47,31 @@ def _path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the files behind the named inputs: their paths, sizes and times of
+    change. It differs once files are added, removed or rewritten; no rows are read."""
+    version = hashlib.sha1()
+    for name in names:
+        files = spark.read.parquet(table_path(data_dir, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        row = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        version.update(f"{name} {row[0]} {row[1]};".encode())
+    return version.hexdigest()[:12]
+
+
+def files_per_date(spark: SparkSession) -> int:
+    """Files that a table stored by report date has per date. With some 40 dates in the
+    study window, the table has about as many files as the session has shuffle partitions."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 40)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df`` as Parquet, replacing whatever the folder held (a rerun after a
-    stop never appends to a partial earlier output)."""
+    stop never appends to a partial earlier output). With ``partition_by``, rows are first
+    brought together by that column and by fund, which bounds the number of files."""
+    if partition_by:
+        bucket = F.pmod(F.xxhash64("fundno"), F.lit(files_per_date(df.sparkSession)))
+        df = df.repartition(partition_by, bucket)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -93,26 +115,29 @@ def holdings_panel_incremental(spark: SparkSession, data_dir: str, out_dir: str
     folder that readers of the data ignore). A rerun skips recorded quarters and redoes
     any quarter that was interrupted, replacing its partial partition, so the final
     table equals the uninterrupted result. Positions are first staged partitioned by
-    report date so that each quarter reads only its own partition.
+    report date so that each quarter reads only its own partition. Quarters are those with a
+    dollar rate; no other has panel rows.
+
+    Table and progress lie in a folder named for the version of the input files, so a
+    rerun after the input changed builds the panel anew.
 
     ``stop_after`` ends the run after that many quarters (to simulate a stop).
     """
-    out = out_dir or default_output(spark, "holdings_panel_incremental", data_dir)
+    out = _path(out_dir or default_output(spark, "holdings_panel_incremental", data_dir),
+                input_version(spark, data_dir, "estimates", "fx_rates", "holdings"))
     data_path = _path(out, "panel")
     progress = _path(out, "_progress")
     staged = _path(out, "_positions")
     done = _done_quarters(spark, progress)
-    holdings = read_table(spark, data_dir, "holdings")
-    positions = hold_ops.position_values(holdings, start, end)
-    quarters = sorted(r["rdate"] for r in positions.where(in_window("rdate", start, end))
-                      .select("rdate").distinct().collect())
+    rates = materialize(fx_ops.usd_cross_rates(read_table(spark, data_dir, "fx_rates"),
+                                               start=start, end=end))
+    quarters = sorted(r["datadate"] for r in rates.select("datadate").distinct().collect())
     pending = [q for q in quarters if q not in done]
     if pending:
-        write_table(positions.where(in_window("rdate", start, end)), staged, "rdate")
+        positions = hold_ops.position_values(read_table(spark, data_dir, "holdings"), start, end)
+        write_table(positions.where(F.col("rdate").isin(pending)), staged, "rdate")
         changes = materialize(est_ops.eps_forecast_change(
             read_table(spark, data_dir, "estimates"), start, end))
-        rates = broadcast_if_small(materialize(fx_ops.usd_cross_rates(
-            read_table(spark, data_dir, "fx_rates"), start=start, end=end)))
         staged_positions = spark.read.parquet(staged)
         for i, q in enumerate(pending):
             if stop_after is not None and i >= stop_after:

@@ -18,12 +18,15 @@ from fundlens.sources.schemas import HOLDINGS
 from fundlens.sources.tables import conform, table_path
 
 
-def holdings_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The holdings input as a stream of files, conformed to the declared schema."""
+def holdings_stream(spark: SparkSession, data_dir: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The holdings input as a stream of files, conformed to the declared schema. Without
+    ``max_files_per_trigger`` a batch takes every file that has arrived."""
     path = table_path(data_dir, "holdings")
     file_schema = spark.read.parquet(path).schema
-    reader = (spark.readStream.schema(file_schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(file_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
         stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(
             os.path.dirname(path))
@@ -58,7 +61,11 @@ def run_position_stream(spark: SparkSession, data_dir: str, out_dir: str,
 
 def holdings_stream_positions(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Position values from the holdings stream, written to a folder and read back."""
-    from fundlens.plans.storage import default_output
-    out = out_dir or default_output(spark, "holdings_stream_positions", data_dir)
+    """Position values from the holdings stream, written to a folder and read back.
+
+    ``out_dir`` goes on from what it holds, so only new files are processed. Without it the
+    folder is named for the version of the input files: rewritten files start anew."""
+    from fundlens.plans.storage import default_output, input_version
+    out = out_dir or "/".join([default_output(spark, "holdings_stream_positions", data_dir),
+                               input_version(spark, data_dir, "holdings")])
     return run_position_stream(spark, data_dir, out)

@@ -287,3 +287,33 @@ def test_home_code_selects_foreign_fund_quarters(spark):
     panel = {(r.fundno, r.market): r for r in holdings.holdings_panel(pos, changes, rates).collect()}
     assert set(panel) == {(1, "USD"), (2, "USD"), (2, "EUR")}
     assert panel[(2, "EUR")].amt == 400.0 and panel[(2, "EUR")].eps_diff == 0.4
+
+
+def test_repeated_rates_count_each_time_and_unheld_zero_rates_do_no_harm(spark):
+    from fundlens.operators import holdings
+    q = D(2020, 3, 31)
+    pos = spark.createDataFrame(
+        [(q, 1, "00000001", 10.0, 100.0, 5.0), (q, 1, "00000001", 30.0, 300.0, 5.0)],
+        "rdate date, fundno bigint, cusip string, assets double, amt double, chg_amt double")
+    changes = spark.createDataFrame(
+        [("00000001", "A", q, "EUR", "EUR", 0.2)],
+        "cusip string, ticker string, fpedats date, curcode string, market string, eps_diff double")
+    quotes = "datadate date, tocurd string, usd_to_currency_rate double"
+    rates = [(q, "EUR", 0.5), (q, "EUR", 1.0), (q, "JPY", 0.0)]
+    row = holdings.holdings_panel(pos, changes, spark.createDataFrame(rates, quotes)).first()
+    # 100 and 300 at 0.5 and at 1: the mean of 200, 600, 100 and 300.
+    assert (row.amt, row.eps_diff, row.chg_amt, row.asset) == (300.0, 0.3, 8.0, 20.0)
+    held = spark.createDataFrame(rates + [(q, "EUR", 0.0)], quotes)
+    with pytest.raises(Exception, match="a dollar rate is zero"):
+        holdings.holdings_panel(pos, changes, held).collect()
+
+
+def test_collinear_terms_count_in_degrees_of_freedom_when_asked(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 1.0), (2.0, 4.0, 3.0), (3.0, 6.0, 2.0), (4.0, 8.0, 6.0),
+                                (5.0, 10.0, 3.0)], "x double, twice double, y double")
+    by_rank, by_terms = (ols.fit_ols(df, [], "y", ["x", "twice"], count_all=c).first()
+                         for c in (False, True))
+    assert (by_rank.df_resid, by_terms.df_resid) == (3, 2)
+    # Slope 0.7; residual sum of squares 14 - 0.7 * 7 = 9.1; x varies by 10.
+    assert by_terms.se[1] == pytest.approx((9.1 / 2 / 10) ** 0.5)
+    assert by_terms.coef[2] is None

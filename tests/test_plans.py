@@ -16,7 +16,6 @@ def test_panel_filters_reach_the_scan(spark, sf001, capsys):
     assert "EqualTo(country,UNITED STATES)" in text
     assert "GreaterThanOrEqual(fdate,2015-01-01)" in text
     assert "EqualTo(measure,EPS)" in text and "In(fpi, [6,7])" in text
-    assert "BroadcastExchange" in text
 
 
 def test_panel_stays_in_the_jvm(spark, sf001, capsys):
@@ -66,24 +65,9 @@ def test_broadcast_only_after_the_size_check(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_rate_table_size_is_proven_from_the_quote_count(spark, sf001):
-    from fundlens.operators import fx
-    from fundlens.sources.tables import read_table
-    quotes = read_table(spark, sf001, "fx_rates")
-    n = fx.quarter_end_quotes(quotes).count()
-    assert 0 < n <= fx.MAX_BROADCAST_QUOTES
-    assert fx.rates_are_small(quotes, max_quotes=n)
-    assert not fx.rates_are_small(quotes, max_quotes=n - 1)
-    assert fx.usd_cross_rates(quotes).count() <= n * n
-
-
-def test_sql_panel_drops_its_broadcast_hints_above_the_quote_limit(spark, sf001, capsys):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = panel.holdings_panel_sql(spark, sf001)
-        plain = panel.holdings_panel_sql(spark, sf001, max_quotes=0)
-        assert "BroadcastExchange" in plan_text(hinted, capsys)
-        assert "BroadcastExchange" not in plan_text(plain, capsys)
-        assert sorted(hinted.collect()) == sorted(plain.collect())
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.mark.parametrize("job", [panel.holdings_panel, panel.holdings_panel_sql,
+                                 panel.matched_positions])
+def test_positions_are_scanned_once(spark, sf001, capsys, job):
+    text = plan_text(job(spark, sf001), capsys)
+    scans = [line for line in text.splitlines() if line.startswith("Location") and "holdings" in line]
+    assert len(scans) == 1

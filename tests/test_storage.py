@@ -1,5 +1,7 @@
 """Stored outputs: overwrite on rerun, resume after a stop, stream restarts."""
 
+from collections import Counter
+
 from fundlens.plans import panel, storage
 from fundlens.streaming import positions
 from oracle import assert_same
@@ -33,6 +35,28 @@ def test_stream_restart_does_not_duplicate(spark, sf0001, scratch):
     assert assert_same(again, panel.POSITION_VALUES_SQL, sf0001) == n
 
 
+def test_stored_results_follow_changed_input(spark, sf0001, scratch):
+    """Rewriting the positions gives the current rows, once each."""
+    names = ("estimates", "fx_rates", "holdings")
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in names}
+    data_dir = scratch + "/inputs"
+    jobs = (storage.holdings_panel_incremental, positions.holdings_stream_positions)
+    plain = (panel.holdings_panel, panel.position_values)
+    for kept in ("fundno % 2 = 0", "true"):
+        for name in names if kept != "true" else ["holdings"]:
+            rows = tables[name].where(kept) if name == "holdings" else tables[name]
+            rows.write.mode("overwrite").parquet(f"{data_dir}/{name}.parquet")
+        for job, expected in zip(jobs, plain):
+            assert Counter(job(spark, data_dir).collect()) == Counter(
+                expected(spark, data_dir).select(*job(spark, data_dir).columns).collect())
+
+
+def test_files_per_date_are_bounded(spark, sf0001, scratch):
+    stored = storage.panel_snapshot(spark, sf0001, scratch)
+    files = Counter(f.split("/")[-2] for f in stored.inputFiles())
+    assert max(files.values()) <= storage.files_per_date(spark)
+
+
 def test_study_results(spark, sf001, scratch):
     out = storage.study_results(spark, sf001, scratch).collect()
     assert {(r.model, r.term) for r in out} == {
