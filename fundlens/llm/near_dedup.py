@@ -6,10 +6,11 @@ agree in a register with the probability Jaccard similarity of the documents. Si
 are cut into bands, documents that share a band are compared by their exact shingle sets,
 and connected documents form a class.
 
-Equal texts are merged first. Then, round after round, every text is compared with one
-partner from its band buckets that isn't in its class yet, so the work of a round grows
-with the texts and not with their pairs. Rounds go on until one links nothing. What is
-still apart in small buckets is compared directly.
+Equal texts are merged first. Then every text is compared with the text that comes first in
+most of its band buckets, which links nearly all of a group of copies at once. Texts that
+share a small bucket but no class yet are then all compared. In large buckets they meet a
+few new partners each round, until a round links nothing, so that the work of a round grows
+with the texts and not with their pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
-STAR_ROUNDS = 3   # least rounds in which each text meets one partner of its buckets
+STARS = 3          # partners that each text still apart meets in a round
 SMALL_BUCKET = 64  # members up to which texts still apart are all compared
 
 
@@ -136,17 +137,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         shared >= similarity * (size_a + size_b - shared))
 
 
-def _apart(buckets: DataFrame, roots: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Members of all buckets with their classes, and the buckets that hold more than one
-    class: each with its size and the member that is this turn's partner for the others."""
-    members = buckets.join(roots, "id")
-    rank = F.lit(0).cast("long") if turn == 0 else F.xxhash64("id", F.lit(turn))
-    apart = members.groupBy("bucket").agg(
-        F.min(F.struct(rank.alias("rank"), "id", "root")).alias("star"), F.count("*").alias("n"),
-        F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return members, stored(apart)
-
-
 def _merge(roots: DataFrame, similar: DataFrame) -> tuple[DataFrame, bool]:
     """``roots`` after joining the classes of similar texts, and whether there were any."""
     links = stored(similar.select(F.col("own").alias("a"), F.col("root").alias("b")).distinct())
@@ -157,6 +147,34 @@ def _merge(roots: DataFrame, similar: DataFrame) -> tuple[DataFrame, bool]:
         "id", F.coalesce("new", "root").alias("root"))), True
 
 
+def _still_apart(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """The members of all buckets that hold more than one class, with their classes, the
+    bucket's size ``n`` and ``stars``: members drawn anew each turn as partners for all."""
+    members = buckets.join(roots, "id")
+    star = lambda k: F.min(F.struct(F.xxhash64("id", F.lit(turn * STARS + k)).alias("rank"),
+                                    "id", "root"))
+    apart = stored(members.groupBy("bucket").agg(
+        F.array(*[star(k) for k in range(STARS)]).alias("stars"), F.count("*").alias("n"),
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"))
+    return stored(members.join(apart.select("bucket", "n", "stars"), "bucket"))
+
+
+def _drawn(members: DataFrame) -> DataFrame:
+    """Each text of ``members`` with the stars that most of its buckets drew, one for each
+    draw, as far as they are of another class."""
+    drawn = members.select("id", F.col("root").alias("own"), F.posexplode("stars")).where(
+        "own != col.root").groupBy("id", "own", "pos").agg(F.mode("col", True).alias("star"))
+    return drawn.select(F.col("id").alias("a"), "own", F.col("star.id").alias("b"),
+                        "star.root").distinct()
+
+
+def _all_apart(members: DataFrame) -> DataFrame:
+    """All pairs of ``members`` that share a bucket but no class."""
+    left = members.select("bucket", F.col("id").alias("a"), F.col("root").alias("own"))
+    right = members.select("bucket", F.col("id").alias("b"), "root")
+    return left.join(right, "bucket").where("own < root").select("a", "own", "b", "root")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
                            shingle_words: int = SHINGLE_WORDS, bands: int = BANDS,
                            band_rows: int = BAND_ROWS) -> DataFrame:
@@ -170,33 +188,33 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     texts = stored(sketched.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
     placed = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-    buckets = stored(placed.join(shared.select("bucket"), "bucket"))
-    candidates = buckets.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(candidates, "doc_id"),
-                               shingle_words).dropDuplicates(["doc_id"]))
-
-    roots = stored(candidates.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root")))
-    turn, linked = 0, True
-    while turn < STAR_ROUNDS or linked:
-        members, apart = _apart(buckets, roots, turn)
-        # One partner for each text, so that a round never grows beyond the texts.
-        pairs = members.join(apart, "bucket").where("root != star.root").groupBy("id").agg(
-            F.min(F.struct("star.rank", F.col("star.id").alias("id"),
-                           F.col("star.root").alias("root"), F.col("root").alias("own"))).alias("star"))
-        pairs = stored(pairs.select(F.col("id").alias("a"), "star.own", F.col("star.id").alias("b"),
-                                    "star.root"))
-        if pairs.isEmpty():
-            break
-        roots, linked = _merge(roots, _similar(pairs, sets, similarity))
-        turn += 1
-    members, apart = _apart(buckets, roots, turn)
-    left = members.join(apart.where(F.col("n") <= SMALL_BUCKET).select("bucket"), "bucket")
-    right = left.select("bucket", F.col("id").alias("b"), F.col("root").alias("other"))
-    pairs = stored(left.join(right, "bucket").where("root < other").select(
-        F.col("id").alias("a"), F.col("root").alias("own"), "b", F.col("other").alias("root"))
-        .distinct())
+    shared = stored(placed.groupBy("bucket").agg(
+        F.min("id").alias("star"), F.count("*").alias("n")).where("n > 1"))
+    buckets = stored(placed.join(shared.select("bucket", "star"), "bucket"))
+
+    # First, every text meets the one that comes first in most of its buckets.
+    nearest = stored(buckets.groupBy("id").agg(
+        F.mode(F.when(F.col("star") != F.col("id"), F.col("star")), True).alias("star")))
+    sets = stored(shingle_sets(docs.select("doc_id", "text").join(
+        nearest.select(F.col("id").alias("doc_id")), "doc_id"), shingle_words)
+        .dropDuplicates(["doc_id"]))
+    roots = nearest.select("id", F.col("id").alias("root"))
+    pairs = nearest.where("star IS NOT NULL").select(
+        F.col("id").alias("a"), F.col("id").alias("own"),
+        F.col("star").alias("b"), F.col("star").alias("root"))
     roots, _ = _merge(roots, _similar(pairs, sets, similarity))
+
+    # Then small buckets are compared in full, and in large ones all that are still apart
+    # meet new partners, until that links nothing.
+    members = _still_apart(buckets.select("id", "bucket"), roots, 0)
+    large = members.where(F.col("n") > SMALL_BUCKET)
+    pairs = _all_apart(members.where(F.col("n") <= SMALL_BUCKET)).union(_drawn(large)).distinct()
+    roots, linked = _merge(roots, _similar(pairs, sets, similarity))
+    turn = 1
+    while linked:
+        large = _still_apart(large.select("id", "bucket"), roots, turn)
+        roots, linked = _merge(roots, _similar(_drawn(large), sets, similarity))
+        turn += 1
     classes = texts.join(roots, "id", "left").select(
         F.col("digest").alias("text_digest"), F.coalesce("root", "id").alias("class_id"))
     return sketched.join(classes, F.col("digest") == F.col("text_digest"), "left").select(
