@@ -151,8 +151,8 @@ def _still_apart(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """The members of all buckets that hold more than one class, with their classes, the
     bucket's size ``n`` and ``stars``: members drawn anew each turn as partners for all."""
     members = buckets.join(roots, "id")
-    star = lambda k: F.min(F.struct(F.xxhash64("id", F.lit(turn * STARS + k)).alias("rank"),
-                                    "id", "root"))
+    star = lambda k: F.min(F.struct(
+        F.lit(k).alias("draw"), F.xxhash64("id", F.lit(turn * STARS + k)).alias("rank"), "id", "root"))
     apart = stored(members.groupBy("bucket").agg(
         F.array(*[star(k) for k in range(STARS)]).alias("stars"), F.count("*").alias("n"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"))
@@ -162,8 +162,9 @@ def _still_apart(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
 def _drawn(members: DataFrame) -> DataFrame:
     """Each text of ``members`` with the stars that most of its buckets drew, one for each
     draw, as far as they are of another class."""
-    drawn = members.select("id", F.col("root").alias("own"), F.posexplode("stars")).where(
-        "own != col.root").groupBy("id", "own", "pos").agg(F.mode("col", True).alias("star"))
+    others = F.filter("stars", lambda star: star.root != F.col("root"))
+    drawn = members.select("id", F.col("root").alias("own"), F.explode(others).alias("star")).groupBy(
+        "id", "own", "star.draw").agg(F.mode("star", True).alias("star"))
     return drawn.select(F.col("id").alias("a"), "own", F.col("star.id").alias("b"),
                         "star.root").distinct()
 
