@@ -8,9 +8,10 @@ and connected documents form a class.
 
 Equal texts are merged first. Then every text is compared with the text that comes first in
 most of its band buckets, which links nearly all of a group of copies at once. Texts that
-share a small bucket but no class yet are then all compared. In large buckets they meet a
-few new partners each round, until a round links nothing, so that the work of a round grows
-with the texts and not with their pairs.
+share a small bucket but no class yet are then all compared. In large buckets they first
+meet a few partners, among them the text with the most neighbours, for as long as that
+leaves at most half of them apart. What is still apart then is compared in full, in blocks
+of bounded size.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 5
 STARS = 3          # partners that each text still apart meets in a round
-SMALL_BUCKET = 64  # members up to which texts still apart are all compared
+SMALL_BUCKET = 64  # members up to which texts still apart are all compared at once
+BLOCK_SHINGLES = 100_000  # shingles on either side of a block of comparisons
+COLUMNS = 4096     # shingles counted at once within a block
 
 
 def weighted_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,14 +153,18 @@ def _merge(roots: DataFrame, similar: DataFrame) -> tuple[DataFrame, bool]:
 
 def _still_apart(buckets: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """The members of all buckets that hold more than one class, with their classes, the
-    bucket's size ``n`` and ``stars``: members drawn anew each turn as partners for all."""
+    bucket's size ``n``, its most frequent class ``main`` and ``stars``: members that are
+    partners for all. The first star is the one with the most neighbours, which the original
+    of many edited copies has; the others are drawn anew each turn."""
     members = buckets.join(roots, "id")
     star = lambda k: F.min(F.struct(
-        F.lit(k).alias("draw"), F.xxhash64("id", F.lit(turn * STARS + k)).alias("rank"), "id", "root"))
+        F.lit(k).alias("draw"), (F.xxhash64("id", F.lit(turn * STARS + k)) if k else -F.col("near"))
+        .alias("rank"), "id", "root"))
     apart = stored(members.groupBy("bucket").agg(
         F.array(*[star(k) for k in range(STARS)]).alias("stars"), F.count("*").alias("n"),
+        F.mode("root", True).alias("main"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"))
-    return stored(members.join(apart.select("bucket", "n", "stars"), "bucket"))
+    return stored(members.join(apart.select("bucket", "n", "main", "stars"), "bucket"))
 
 
 def _drawn(members: DataFrame) -> DataFrame:
@@ -176,6 +184,60 @@ def _all_apart(members: DataFrame) -> DataFrame:
     return left.join(right, "bucket").where("own < root").select("a", "own", "b", "root")
 
 
+def _similar_classes(left: pa.Table, right: pa.Table, similarity: float) -> pa.RecordBatch:
+    """``own, root``: different classes of which ``left`` and ``right`` hold similar texts."""
+    def side(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        sets = rows.column("shingles").combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        return (rows.column("root").to_numpy(), sizes, sets.flatten().to_numpy(),
+                np.repeat(np.arange(len(rows)), sizes))
+
+    (own, size_a, items_a, rows_a), (root, size_b, items_b, rows_b) = side(left), side(right)
+    common = np.intersect1d(items_a, items_b)
+    shared = np.zeros((len(own), len(root)), np.float32)
+    for at in range(0, len(common), COLUMNS):
+        part = common[at:at + COLUMNS]
+        held = []
+        for items, rows, n in ((items_a, rows_a, len(own)), (items_b, rows_b, len(root))):
+            column = np.minimum(np.searchsorted(part, items), len(part) - 1)
+            there = part[column] == items
+            held.append(np.zeros((n, len(part)), np.float32))
+            held[-1][rows[there], column[there]] = 1
+        shared += held[0] @ held[1].T
+    a, b = np.nonzero((own[:, None] != root) & (
+        shared >= similarity * (size_a[:, None] + size_b - shared.astype(float))))
+    links = np.unique(np.stack([own[a], root[b]], axis=1), axis=0)
+    return pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], ["own", "root"])
+
+
+def _compare_all(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``own, root`` for all similar texts of ``members`` that share a bucket but no class.
+
+    Members outside their bucket's main class meet all others. Both sides are dealt into
+    parts of about ``BLOCK_SHINGLES``, and each two parts are compared in a group of their own.
+    """
+    sized = stored(members.select("bucket", "id", "root", (F.col("root") != F.col("main")).alias("minor"))
+                   .join(sets.select(F.col("doc_id").alias("id"), F.size("shingles").alias("size")), "id"))
+    parts = lambda size: F.ceil(F.coalesce(F.sum(size), F.lit(0)) / BLOCK_SHINGLES).cast("int")
+    dealt = stored(sized.groupBy("bucket").agg(
+        parts(F.when(F.col("minor"), F.col("size"))).alias("lefts"), parts(F.col("size")).alias("rights")))
+    placed = sized.join(dealt, "bucket")
+    part = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = placed.where("minor").select("bucket", "id", "root", F.lit(True).alias("is_left"),
+                                        part("lefts").alias("i"), every("rights").alias("j"))
+    right = placed.select("bucket", "id", "root", F.lit(False).alias("is_left"),
+                          every("lefts").alias("i"), part("rights").alias("j"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        is_left = rows.column("is_left")
+        return pa.Table.from_batches([_similar_classes(
+            rows.filter(is_left), rows.filter(pc.invert(is_left)), similarity)])
+
+    return left.union(right).join(sets.withColumnRenamed("doc_id", "id"), "id").groupBy(
+        "bucket", "i", "j").applyInArrow(compare, "own long, root long")
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
                            shingle_words: int = SHINGLE_WORDS, bands: int = BANDS,
                            band_rows: int = BAND_ROWS) -> DataFrame:
@@ -191,7 +253,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     placed = texts.select("id", F.explode("bands").alias("bucket"))
     shared = stored(placed.groupBy("bucket").agg(
         F.min("id").alias("star"), F.count("*").alias("n")).where("n > 1"))
-    buckets = stored(placed.join(shared.select("bucket", "star"), "bucket"))
+    buckets = stored(placed.join(shared, "bucket"))
 
     # First, every text meets the one that comes first in most of its buckets.
     nearest = stored(buckets.groupBy("id").agg(
@@ -206,16 +268,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     roots, _ = _merge(roots, _similar(pairs, sets, similarity))
 
     # Then small buckets are compared in full, and in large ones all that are still apart
-    # meet new partners, until that links nothing.
-    members = _still_apart(buckets.select("id", "bucket"), roots, 0)
+    # meet a few partners, as long as that links most of them.
+    near = buckets.groupBy("id").agg(F.sum("n").alias("near"))
+    members = _still_apart(buckets.select("id", "bucket").join(near, "id"), roots, 0)
     large = members.where(F.col("n") > SMALL_BUCKET)
     pairs = _all_apart(members.where(F.col("n") <= SMALL_BUCKET)).union(_drawn(large)).distinct()
-    roots, linked = _merge(roots, _similar(pairs, sets, similarity))
+    before = large.where("root != main").count()
+    roots, _ = _merge(roots, _similar(pairs, sets, similarity))
     turn = 1
-    while linked:
-        large = _still_apart(large.select("id", "bucket"), roots, turn)
-        roots, linked = _merge(roots, _similar(_drawn(large), sets, similarity))
-        turn += 1
+    while before:
+        large = _still_apart(large.select("id", "bucket", "near"), roots, turn)
+        apart = large.where("root != main").count()
+        if not apart:
+            break
+        if 2 * apart > before:
+            roots, _ = _merge(roots, _compare_all(large, sets, similarity))
+            break
+        roots, _ = _merge(roots, _similar(_drawn(large), sets, similarity))
+        before, turn = apart, turn + 1
     classes = texts.join(roots, "id", "left").select(
         F.col("digest").alias("text_digest"), F.coalesce("root", "id").alias("class_id"))
     return sketched.join(classes, F.col("digest") == F.col("text_digest"), "left").select(

@@ -82,6 +82,35 @@ def test_near_duplicate_classes_match_brute_force(spark, docs, odd_rows):
     assert near_dedup.near_duplicate_classes(frame.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_an_original_with_many_edited_copies(spark):
+    rng = random.Random(12)
+    original = [f"o{i}" for i in range(300)]
+    texts = {5000: " ".join(original)}
+    for i in range(400):
+        copy = list(original)
+        for k in rng.sample(range(300), 7):
+            copy[k] = f"edit{i}x{k}"
+        texts[i] = " ".join(copy)
+    whole = shingle_set(texts[5000])
+    sets = {i: shingle_set(t) for i, t in texts.items()}
+    alike = {i for i, s in sets.items() if len(s & whole) >= 0.8 * len(s | whole)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(frame).collect()}
+    assert len(alike) > 100 and {found[i] for i in alike} == {min(alike)}
+
+
+def test_blocks_of_comparisons_find_every_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    rng = np.random.default_rng(2)
+    sets = {i: set(rng.choice(np.arange(i % 7 * 40, i % 7 * 40 + 60), 52, False).tolist()) for i in range(80)}
+    frame = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "doc_id long, shingles array<long>")
+    members = spark.range(80).selectExpr("1L AS bucket", "id", "id AS root", "0L AS main")
+    found = {tuple(sorted(r)) for r in near_dedup._compare_all(members, frame, 0.8).collect()}
+    want = {(i, j) for i in sets for j in sets if i < j
+            and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert found == want and len(want) > 20
+
+
 def test_components_follow_a_long_chain(spark):
     edges = spark.range(1, 60).selectExpr("id AS a", "id + 1 AS b").union(
         spark.createDataFrame([(100, 200)], "a long, b long"))
