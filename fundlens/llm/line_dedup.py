@@ -1,9 +1,10 @@
 """Remove passages of lines that other documents already hold.
 
-A document's lines are cut into chunks where a rolling hash over the last lines hits a
-fixed pattern, so the same passage is cut alike wherever it stands, and lines inserted
-before it shift nothing. A long line is a chunk of its own. Chunks that occur again are
-found by hash, compared byte by byte with their first occurrence, and removed.
+A passage is two neighbouring lines or more, or one long line; blank lines don't count.
+Every two neighbouring lines are hashed together, wherever they stand, so lines inserted
+before a passage shift nothing. Pairs and long lines that occur again are found by hash,
+compared byte by byte with their first occurrence, and removed. Neighbouring pairs overlap,
+so a longer passage goes as a whole.
 """
 
 from __future__ import annotations
@@ -13,56 +14,46 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.common import WORD_CHARACTER, let, stored, table, words
 
-ROLL = 2           # lines that the rolling hash covers
-CHUNK_LINES = 4    # lines between hits of the rolling hash, on average
-LONG_LINE = 50     # words from which a line is a chunk of its own
+LONG_LINE = 50     # words from which a line is a passage of its own
 
 
-def chunk_bounds(lines: Column, roll: int = ROLL, every: int = CHUNK_LINES,
-                 long_line: int = LONG_LINE) -> Column:
-    """``start`` (from 1) and ``size`` in lines of every chunk of ``lines``."""
-    def cut(marks: Column) -> Column:
-        rolling = lambda i: F.xxhash64(F.slice(marks["hash"], F.greatest(i - (roll - 1), F.lit(1)),
-                                               F.least(i, F.lit(roll))))
-        is_long = lambda i: F.coalesce(F.get(marks["long"], i - 1), F.lit(False))
-        ends = F.filter(
-            F.sequence(F.lit(1), F.size(marks["hash"])),
-            lambda i: (i == F.size(marks["hash"])) | is_long(i) | is_long(i + 1)
-            | (F.pmod(rolling(i), F.lit(every)) == 0))
-        return let(ends, lambda e: F.transform(e, lambda end, k: F.struct(
-            (F.coalesce(F.get(e, k - 1), F.lit(0)) + 1).alias("start"),
-            (end - F.coalesce(F.get(e, k - 1), F.lit(0))).alias("size"))))
+def chunk_bounds(lines: Column, long_line: int = LONG_LINE) -> Column:
+    """``start`` (from 1) and ``size`` in lines of every two neighbouring lines with words,
+    with the blank lines between them, and of every long line."""
+    def bounds(filled: Column) -> Column:
+        pairs = F.zip_with(
+            F.slice(filled, F.lit(1), F.greatest(F.size(filled) - 1, F.lit(0))),
+            F.slice(filled, F.lit(2), F.greatest(F.size(filled) - 1, F.lit(0))),
+            lambda a, b: F.struct(a["at"].alias("start"), (b["at"] - a["at"] + 1).alias("size")))
+        return F.concat(pairs, F.transform(F.filter(filled, lambda x: x["long"]), lambda x: F.struct(
+            x["at"].alias("start"), F.lit(1).alias("size"))))
 
-    return let(F.struct(
-        F.transform(lines, lambda x: F.xxhash64(x)).alias("hash"),
-        F.transform(lines, lambda x: F.size(words(x)) >= long_line).alias("long")), cut)
+    return let(F.filter(F.transform(lines, lambda x, i: F.struct(
+        (i + 1).alias("at"), x.rlike(WORD_CHARACTER).alias("filled"),
+        (F.size(words(x)) >= long_line).alias("long"))), lambda x: x["filled"]), bounds)
 
 
 def _chunks(docs: DataFrame, **cutting) -> DataFrame:
-    """One row per chunk that may be removed: more than one line, or a long one."""
-    long_line = cutting.get("long_line", LONG_LINE)
+    """One row per pair of neighbouring lines and per long line."""
     lined = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         "doc_id", F.split("text", "\n").alias("lines"))
     return lined.select("doc_id", F.explode(let(F.col("lines"), lambda x: F.transform(
         chunk_bounds(x, **cutting), lambda c: F.struct(
             c["start"].alias("start"), c["size"].alias("size"),
             F.array_join(F.slice(x, c["start"], c["size"]), "\n").alias("chunk"))))).alias("c")
-    ).select("doc_id", "c.*").where(
-        F.when(F.col("size") > 1, F.col("chunk").rlike(WORD_CHARACTER))
-        .otherwise(F.size(words(F.col("chunk"))) >= long_line)
-    ).withColumn("hash", F.xxhash64("chunk"))
+    ).select("doc_id", "c.*").withColumn("hash", F.xxhash64("chunk"))
 
 
 def remove_repeated_chunks(docs: DataFrame, **cutting) -> DataFrame:
-    """``docs`` with every repeated chunk cut from ``text`` except its first occurrence
-    (smallest ``doc_id``, then earliest line), and the long ``n_removed_lines``.
+    """``docs`` with every pair of lines and every long line cut from ``text`` that occurs
+    earlier (smaller ``doc_id``, then earlier line), and the long ``n_removed_lines``.
 
     Other columns stay, but an own ``n_removed_lines`` is replaced. ``cutting`` takes
-    ``roll, every, long_line``. A null text stays null; documents without an id stay
+    ``long_line``. A null text stays null; documents without an id stay
     whole; rows that share an id count as one document. Chunks whose hashes agree but
     whose bytes differ stay. Chunks of blank lines stay.
     """
-    at = F.struct("doc_id", "start")
+    at = F.struct("doc_id", "start", "size")
     chunks = _chunks(docs, **cutting)
     repeated = stored(chunks.groupBy("hash").agg(
         F.count("*").alias("times"), F.min(at).alias("first")).where("times > 1"))
@@ -74,16 +65,15 @@ def remove_repeated_chunks(docs: DataFrame, **cutting) -> DataFrame:
     cuts = removed.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("_cuts")) \
         .withColumnRenamed("doc_id", "_cut_id")
 
-    gone = F.flatten(F.transform("_cuts", lambda c: F.sequence(
-        c["start"], c["start"] + c["size"] - 1)))
+    gone = F.array_distinct(F.flatten(F.transform("_cuts", lambda c: F.sequence(
+        c["start"], c["start"] + c["size"] - 1))))
     lines = let(F.struct(F.split("text", "\n").alias("lines"), gone.alias("gone")),
                 lambda s: let(F.array_except(F.sequence(F.lit(1), F.size(s["lines"])), s["gone"]),
                               lambda keep: F.array_join(F.transform(
                                   keep, lambda i: F.get(s["lines"], i - 1)), "\n")))
     return docs.join(cuts, docs.doc_id == F.col("_cut_id"), "left").withColumns({
         "text": F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(lines),
-        "n_removed_lines": F.coalesce(F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["size"]),
-                                      F.lit(0)).cast("long")}).drop("_cut_id", "_cuts")
+        "n_removed_lines": F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(gone)).cast("long")}).drop("_cut_id", "_cuts")
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,18 @@ def test_line_dedup_removes_shifted_passages_once(spark):
             assert len(whole) - r["n_removed_lines"] == len(r["text"].split("\n"))
 
 
+def test_line_dedup_removes_short_passages_whole(spark):
+    rows = []
+    for i in range(20):
+        passage = "\n".join(f"passage {i} line {k} " + "of some more words " * 3 for k in range(4))
+        rows += [(i, f"own {i}\n{passage}\nend {i}"), (100 + i, f"other {i}\n{passage}\nlast {i}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"])
+           for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    assert all(got[i] == (dict(rows)[i], 0) for i in range(20))
+    assert all(got[100 + i] == (f"other {i}\nlast {i}", 4) for i in range(20))
+
+
 def test_line_dedup_empties_copies_and_keeps_odd_rows(spark, docs, odd_rows):
     rows = line_dedup.remove_repeated_chunks(docs).collect()
     assert len(rows) == len(odd_rows)
