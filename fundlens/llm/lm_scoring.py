@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from fundlens.llm.arrays import blocks
 from fundlens.llm.common import stored, table
 
-OWN_CLASSES = 8        # the most frequent tokens have a class each
-ENDING_CLASSES = 8     # other tokens share classes by their last two bytes
+OWN_CLASSES = 16       # the most frequent tokens have a class each
+ENDING_CLASSES = 16    # other tokens share classes by their last two bytes
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 FEATURE_BINS = 1 << 12  # hash bins of each kind of feature
 FEATURES = 3
 COMMON_TOKENS = 100_000  # tokens whose counts every task holds; others are joined
-ROUNDS = 1
+ROUNDS = 2
 STEP_TOKENS = 8192
 END = b"\n"             # closes every text; no word contains it
 SUM_TASKS = 8           # tasks that add up the changes of all others
