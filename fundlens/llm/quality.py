@@ -2,8 +2,9 @@
 
 Word and word-pair features are hashed into a fixed number of bins. Two multinomial
 models over the bins, one of trusted documents and one of the whole corpus, give every
-feature a log-likelihood ratio; a document's score is the mean over its features. Short
-texts and texts that repeat themselves fail before the score is asked.
+feature a log-likelihood ratio; a document's score is the mean over its features. The
+threshold is where held-out trusted documents and low-quality ones are told apart with the
+least error. Short texts and texts that repeat themselves fail before the score is asked.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from fundlens.llm.common import WORD_CHARACTER, let, table, words
 
 BINS = 10_000        # hash bins of the two multinomials; also bounds what is broadcast
 TRUSTED_DOCS = 20_000  # most trusted documents the target model is fitted on
-THRESHOLD = -0.1     # least mean log-likelihood ratio of a kept document
+THRESHOLD = -0.1     # least score of a kept document if no labels tell a better one
+HELD_OUT = 5         # one in so many trusted documents sets the threshold, not the model
+SCORE_STEPS = 1000   # thresholds tried in each unit of the score
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
@@ -95,7 +98,7 @@ def judge_quality(docs: DataFrame, ratios: list[float],
 
     Columns of those names that ``docs`` already has are replaced. A null text counts as
     empty, and an empty text fails. Repeated rows are judged alike. Every document gets
-    the same fixed threshold.
+    the same threshold.
     """
     bins = len(ratios)
     # One literal array, folded when the query is planned.
@@ -130,11 +133,41 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def least_error_threshold(judged: DataFrame) -> float:
+    """The score that best parts the ``trusted`` rows of ``judged`` from the others: the sum
+    of the share of trusted rows below it and of others from it on is least. Rows that fail
+    anyway don't count. Without rows of both kinds it is ``THRESHOLD``."""
+    counts = sorted(judged.where("NOT base_failed").groupBy(
+        F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
+        F.count_if("trusted").alias("good"), F.count_if(~F.col("trusted")).alias("bad")).collect())
+    good, bad = sum(r["good"] for r in counts), sum(r["bad"] for r in counts)
+    if not good or not bad:
+        return THRESHOLD
+    lost, let_in = 0, bad
+    best, last = (1.0, counts[0]["step"]), None
+    for r in counts:
+        # Any threshold between two steps that occur does the same; the middle is taken.
+        at = r["step"] if last is None else (last + 1 + r["step"]) / 2
+        best = min(best, (lost / good + let_in / bad, at))
+        lost, let_in, last = lost + r["good"], let_in - r["bad"], r["step"]
+    return best[1] / SCORE_STEPS
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
+    """The log-likelihood ratios and the threshold for ``docs`` by its labelled documents."""
+    trusted = trusted_documents(labels)
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    ratios = fit_log_ratios(docs, trusted.where(~held_out))
+    marked = trusted.where(held_out).withColumn("trusted", F.lit(True)).union(
+        labels.where("quality = 0").select("doc_id", F.lit(False))).distinct()
+    return ratios, least_error_threshold(
+        judge_quality(docs.select("doc_id", "text").join(marked, "doc_id"), ratios))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and the verdict on every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    ratios = fit_log_ratios(docs, trusted_documents(table(spark, data_dir, "labels")))
-    return judge_quality(docs, ratios).select(
+    return judge_quality(docs, *fit_quality(docs, table(spark, data_dir, "labels"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "score", "kept")
 
@@ -144,6 +177,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The models are fitted on ``docs`` itself and the trusted ones among them.
     """
-    ratios = fit_log_ratios(docs, trusted_documents(labels))
+    model = fit_quality(docs, labels)
     whole = docs.select(F.struct("*").alias("row"), "text")
-    return judge_quality(whole, ratios).where("kept").select("row.*")
+    return judge_quality(whole, *model).where("kept").select("row.*")

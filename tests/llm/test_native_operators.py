@@ -89,6 +89,13 @@ def test_quality_score_tells_trusted_text_from_junk(spark):
     assert quality.fit_log_ratios(docs.limit(0), trusted, bins=10) == [0.0] * 10
 
 
+def test_quality_threshold_parts_labelled_documents(spark):
+    rows = [(0.05 + i / 100, True, False) for i in range(9)] + [(-0.05 - i / 100, False, False) for i in range(9)]
+    judged = spark.createDataFrame(rows + [(0.5, False, True)], "score double, trusted boolean, base_failed boolean")
+    assert -0.05 < quality.least_error_threshold(judged) <= 0.05
+    assert quality.least_error_threshold(judged.where("trusted")) == quality.THRESHOLD
+
+
 def test_mixing_hits_the_targets(spark, docs):
     rows = mixing.mix_sources(docs).collect()
     assert Counter(r["doc_id"] for r in rows) == Counter(r["doc_id"] for r in docs.collect())
