@@ -5,7 +5,9 @@ found by sorting, as in a suffix array, but no task holds the whole corpus:
 
 1. In each window of ``length`` bytes the short string with the smallest hash is its
    anchor. Equal windows have equal anchors at the same place, so only passages around
-   the same anchor need to be compared. Neighbouring windows mostly share one.
+   the same anchor need to be compared. Neighbouring windows mostly share one. The bytes
+   on the anchor's longer side within the window are part of its key, so that a common
+   phrase in varied surroundings does not bring all of them together.
 2. Passages whose anchor occurs once are done. Of equal passages, all but the first are
    repeats.
 3. Different passages around one anchor are lined up on it and sorted column by column
@@ -44,7 +46,8 @@ def _smallest(x: np.ndarray, width: int) -> np.ndarray:
 def passages(data: np.ndarray, texts: np.ndarray, length: int, anchor: int) -> dict[str, np.ndarray]:
     """Runs of neighbouring windows with one anchor: the text they stand in, where the
     first starts, how many there are, how far on the anchor is, and hashes of the anchor
-    and of the run's bytes."""
+    with its longer side and of the run's bytes."""
+    side = (length - anchor) // 2  # every window has as many bytes before or after its anchor
     found = []
     ends = np.repeat(texts[1:], np.diff(texts))
     place_bits = np.uint64((BLOCK_BYTES + length).bit_length())
@@ -60,12 +63,15 @@ def passages(data: np.ndarray, texts: np.ndarray, length: int, anchor: int) -> d
         start = np.arange(len(best))
         inside = start + begin + length <= ends[begin:begin + len(best)]
         best[~inside] = -1
-        edge = np.flatnonzero(np.r_[True, best[1:] != best[:-1], True])
+        before = best - start >= side
+        edge = np.flatnonzero(np.r_[True, (best[1:] != best[:-1]) | (before[1:] != before[:-1]), True])
         first, last = edge[:-1], edge[1:]
         first, last = first[best[first] >= 0], last[best[first] >= 0]
         row = np.searchsorted(texts, first + begin, "right") - 1
+        left, place = before[first], best[first]
+        keys = spans(place - side * left, place + anchor + side * ~left) ^ left.astype(np.uint64)
         found.append({"row": row, "start": first + begin - texts[row], "windows": last - first,
-                      "shift": best[first] - first, "anchor": hashes[best[first]],
+                      "shift": best[first] - first, "anchor": keys,
                       "passage": spans(first, last + length - 1)})
     names = ("row", "start", "windows", "shift", "anchor", "passage")
     return {n: np.concatenate([f[n] for f in found]) if found else np.zeros(0, np.int64) for n in names}

@@ -198,6 +198,14 @@ def test_repeat_removal_matches_brute_force(spark, odd_rows):
     assert repeated_text.remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_a_common_phrase_does_not_gather_its_surroundings():
+    rng = random.Random(5)
+    noise = lambda: "".join(rng.choices("abcdefgh ", k=120))
+    texts = [noise() + "a phrase that many texts share" + noise() for _ in range(300)]
+    found = repeated_text.passages(*arrays.utf8(pa.array(texts)), 100, 24)
+    assert max(Counter(found["anchor"].tolist()).values()) == 1
+
+
 SOUNDS = {"aa": ["lo", "ma", "ri", "é"], "bb": ["sch", "tz", "ung", "ö"], "cc": ["xi", "qua", "zhe"]}
 
 
