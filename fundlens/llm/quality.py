@@ -4,7 +4,8 @@ Word and word-pair features are hashed into a fixed number of bins. Two multinom
 models over the bins, one of trusted documents and one of the whole corpus, give every
 feature a log-likelihood ratio; a document's score is the mean over its features. The
 threshold is where held-out trusted documents and low-quality ones are told apart with the
-least error. Short texts and texts that repeat themselves fail before the score is asked.
+least error; without low-quality ones, no trusted document fails by its score. Short texts
+and texts that repeat themselves fail before the score is asked.
 """
 
 from __future__ import annotations
@@ -14,11 +15,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import WORD_CHARACTER, let, table, words
+from fundlens.llm.common import WORD_CHARACTER, let, stored, table, words
 
 BINS = 10_000        # hash bins of the two multinomials; also bounds what is broadcast
 TRUSTED_DOCS = 20_000  # most trusted documents the target model is fitted on
-THRESHOLD = -0.1     # least score of a kept document if no labels tell a better one
 HELD_OUT = 5         # one in so many trusted documents sets the threshold, not the model
 SCORE_STEPS = 1000   # thresholds tried in each unit of the score
 MIN_WORDS = 20
@@ -91,14 +91,12 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS,
     return ratios if target else [0.0] * bins
 
 
-def judge_quality(docs: DataFrame, ratios: list[float],
-                  threshold: float = THRESHOLD) -> DataFrame:
+def measure_quality(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``docs`` with the measures ``n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words``, with ``base_failed``, ``score`` and the verdict ``kept``.
+    n_repeat_words``, with ``base_failed`` and ``score``.
 
     Columns of those names that ``docs`` already has are replaced. A null text counts as
-    empty, and an empty text fails. Repeated rows are judged alike. Every document gets
-    the same threshold.
+    empty, and an empty text fails. Repeated rows are measured alike.
     """
     bins = len(ratios)
     # One literal array, folded when the query is planned.
@@ -124,8 +122,12 @@ def judge_quality(docs: DataFrame, ratios: list[float],
     }).drop("_words", "_ones", "_twos", "_fours")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return out.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    return out.withColumn("base_failed", failed)
+
+
+def judge_quality(measured: DataFrame, threshold: float) -> DataFrame:
+    """Rows of ``measure_quality`` with the verdict ``kept``; one threshold for all."""
+    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -134,17 +136,23 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 
 def least_error_threshold(judged: DataFrame) -> float:
-    """The score that best parts the ``trusted`` rows of ``judged`` from the others: the sum
-    of the share of trusted rows below it and of others from it on is least. Rows that fail
-    anyway don't count. Without rows of both kinds it is ``THRESHOLD``."""
+    """The score that best parts the trusted rows of ``judged`` from the others.
+
+    ``judged`` has ``trusted``, ``held_out``, ``score`` and ``base_failed``; rows that fail
+    anyway don't count. Trusted rows that the target model was fitted on don't count either
+    where there are others to part from. The sum of the share of trusted rows below the
+    threshold and of others from it on is least. If there are no others, it is the least
+    score of any trusted row, and without trusted rows every score passes.
+    """
     counts = sorted(judged.where("NOT base_failed").groupBy(
         F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
-        F.count_if("trusted").alias("good"), F.count_if(~F.col("trusted")).alias("bad")).collect())
+        F.count_if(F.col("trusted") & F.col("held_out")).alias("good"),
+        F.count_if(~F.col("trusted")).alias("bad"), F.count_if("trusted").alias("any")).collect())
     good, bad = sum(r["good"] for r in counts), sum(r["bad"] for r in counts)
     if not good or not bad:
-        return THRESHOLD
+        return min((r["step"] / SCORE_STEPS for r in counts if r["any"]), default=-math.inf)
     lost, let_in = 0, bad
-    best, last = (1.0, counts[0]["step"]), None
+    best, last = (math.inf, 0), None
     for r in counts:
         # Any threshold between two steps that occur does the same; the middle is taken.
         at = r["step"] if last is None else (last + 1 + r["step"]) / 2
@@ -153,23 +161,29 @@ def least_error_threshold(judged: DataFrame) -> float:
     return best[1] / SCORE_STEPS
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
-    """The log-likelihood ratios and the threshold for ``docs`` by its labelled documents."""
+def fit_and_judge(docs: DataFrame, labels: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs`` and of its quality measures, and the verdict ``kept``.
+
+    Every document is measured once and the result is stored; the threshold is read off
+    the stored scores of the labelled ones. ``columns`` must hold ``doc_id``, ``score`` and
+    ``base_failed``.
+    """
     trusted = trusted_documents(labels)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     ratios = fit_log_ratios(docs, trusted.where(~held_out))
-    marked = trusted.where(held_out).withColumn("trusted", F.lit(True)).union(
+    measured = stored(measure_quality(docs, ratios).select(columns))
+    marked = trusted.withColumn("trusted", F.lit(True)).union(
         labels.where("quality = 0").select("doc_id", F.lit(False))).distinct()
-    return ratios, least_error_threshold(
-        judge_quality(docs.select("doc_id", "text").join(marked, "doc_id"), ratios))
+    scores = measured.select("doc_id", "score", "base_failed").join(marked, "doc_id")
+    return judge_quality(measured, least_error_threshold(scores.withColumn("held_out", held_out)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and the verdict on every document."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return judge_quality(docs, *fit_quality(docs, table(spark, data_dir, "labels"))).select(
+    return fit_and_judge(docs, table(spark, data_dir, "labels"), [
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "score", "kept")
+        "base_failed", "score"])
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -177,6 +191,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The models are fitted on ``docs`` itself and the trusted ones among them.
     """
-    model = fit_quality(docs, labels)
-    whole = docs.select(F.struct("*").alias("row"), "text")
-    return judge_quality(whole, *model).where("kept").select("row.*")
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return fit_and_judge(whole, labels, ["row", "doc_id", "score", "base_failed"]) \
+        .where("kept").select("row.*")

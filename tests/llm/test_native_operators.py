@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -67,7 +68,7 @@ def test_quality_measures_match_brute_force(spark, docs, odd_rows):
         (201, "a " * 30), (202, "a b c d a b c d e a b c d f " + "k l m n o p q r " * 2)],
         "doc_id long, text string")
     both = docs.select("doc_id", "text").unionByName(extra).withColumn("score", F.lit("clash"))
-    rows = quality.judge_quality(both, [0.0] * 100).collect()
+    rows = quality.judge_quality(quality.measure_quality(both, [0.0] * 100), -0.1).collect()
     assert len(rows) == len(odd_rows) + 3
     for r in rows:
         want = measures(r["text"])
@@ -83,17 +84,35 @@ def test_quality_score_tells_trusted_text_from_junk(spark):
     docs = spark.createDataFrame(good + junk, "doc_id long, text string")
     trusted = spark.createDataFrame([(i,) for i in range(0, 60, 2)] + [(None,)], "doc_id long")
     ratios = quality.fit_log_ratios(docs, trusted, bins=1000)
-    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(docs, ratios).collect()}
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(
+        quality.measure_quality(docs, ratios), -0.1).collect()}
     assert all(kept[i] == (i < 100) for i in kept)
     assert quality.fit_log_ratios(docs, trusted.limit(0), bins=10) == [0.0] * 10
     assert quality.fit_log_ratios(docs.limit(0), trusted, bins=10) == [0.0] * 10
 
 
 def test_quality_threshold_parts_labelled_documents(spark):
-    rows = [(0.05 + i / 100, True, False) for i in range(9)] + [(-0.05 - i / 100, False, False) for i in range(9)]
-    judged = spark.createDataFrame(rows + [(0.5, False, True)], "score double, trusted boolean, base_failed boolean")
+    rows = [(0.05 + i / 100, True, i % 2 == 0, False) for i in range(9)]
+    rows += [(-0.05 - i / 100, False, True, False) for i in range(9)]
+    judged = spark.createDataFrame(
+        rows + [(0.5, False, True, True)],
+        "score double, trusted boolean, held_out boolean, base_failed boolean")
     assert -0.05 < quality.least_error_threshold(judged) <= 0.05
-    assert quality.least_error_threshold(judged.where("trusted")) == quality.THRESHOLD
+    # Without documents of both kinds, no trusted document may fail.
+    assert 0.04 <= quality.least_error_threshold(judged.where("trusted")) <= 0.05
+    assert quality.least_error_threshold(judged.where("NOT trusted")) < -1e9
+    assert quality.least_error_threshold(judged.limit(0)) < -1e9
+
+
+def test_quality_keeps_trusted_documents_without_bad_examples(spark):
+    texts = [" ".join(f"w{(i * 37 + k * k) % 200}" for k in range(40)) for i in range(50)]
+    docs = spark.createDataFrame([(i, t, i % 3, "x") for i, t in enumerate(texts)] + [(None, None, 0, "x")],
+                                 "doc_id long, text string, score int, kept string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id long, quality int, toxic int")
+    kept = quality.keep_good_documents(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(50))
+    assert quality.keep_good_documents(docs.limit(0), labels).count() == 0
 
 
 def test_mixing_hits_the_targets(spark, docs):
@@ -165,6 +184,44 @@ def test_line_dedup_removes_short_passages_whole(spark):
     assert all(got[100 + i] == (f"other {i}\nlast {i}", 4) for i in range(20))
 
 
+def test_line_dedup_keeps_a_place_for_every_passage(spark):
+    """Random documents of shared lines: what is removed was repeated and still stands."""
+    rng = random.Random(3)
+    lines = [" ".join(f"l{i}w{k}" for k in range(rng.choice([1, 3, 17, 30, 55]))) for i in range(40)]
+    rows = []
+    for i in range(150):
+        at = rng.randrange(36)
+        rows.append((i, "\n".join([f"own {i}"] + lines[at:at + rng.randrange(1, 9)] + ["", f"end {i}"])))
+    rows += [(200, "x\ny"), (201, "x\ny\nz"), (202, "y\nz"), (203, "a a\na a\na a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    pairs = lambda text: {p for x in [[y for y in text.split("\n") if y]] for p in zip(x, x[1:])}
+    before, after = Counter(), Counter()
+    for i, text in rows:
+        before.update(text.split("\n"))
+        after.update(left[i].split("\n"))
+        if left[i] != text:  # own lines stay, in order
+            kept = iter(text.split("\n"))
+            assert all(line in kept for line in left[i].split("\n"))
+            assert f"own {i}" in left[i] and f"end {i}" in left[i]
+    assert all(after[line] > 0 for line in before if line)
+    assert all(after[line] < before[line] for line in lines if before[line] > 1 and line.count(" ") >= 50)
+    assert "y\nz" in left.values() and left[203] == "a a\na a\na a"
+    # Nearly all that a comparison of neighbouring lines finds is gone.
+    firsts, repeats, caught = set(), 0, 0
+    for i, text in rows[:150]:
+        for p in pairs(text):
+            if p in firsts and min(len(x.split()) for x in p) >= 17:
+                repeats, caught = repeats + 1, caught + (p not in pairs(left[i]))
+        firsts |= pairs(text)
+    assert repeats > 50 and caught == repeats
+
+
+def test_line_dedup_compares_bytes(spark):
+    pieces = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "")], "hash long, piece string")
+    assert line_dedup.differing_hashes(pieces) == [2]
+
+
 def test_line_dedup_empties_copies_and_keeps_odd_rows(spark, docs, odd_rows):
     rows = line_dedup.remove_repeated_chunks(docs).collect()
     assert len(rows) == len(odd_rows)
