@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import argparse
 
-from fundlens.plans import cleaning, exposures, panel, response, returns, storage
+from fundlens.plans import cleaning, exposures, panel, refresh, response, returns, storage
+from fundlens.plans import positions as reported
 from fundlens.sources import tables
 from fundlens.streaming import positions
 
@@ -47,6 +48,7 @@ JOBS = {
     "factor_loadings": returns.factor_loadings,
     "fund_regression_terms": returns.fund_regression_terms,
     "fund_loadings_fit": returns.fund_loadings_fit,
+    "rolling_fund_alpha": returns.rolling_fund_alpha,
     "factor_preview": returns.factor_preview,
     "returns_preview": returns.returns_preview,
     "fund_quarter_sums": exposures.fund_quarter_sums,
@@ -55,17 +57,24 @@ JOBS = {
     "fund_profile": exposures.fund_profile,
     "alpha_attribution": exposures.alpha_attribution,
     "alpha_attribution_fit": exposures.alpha_attribution_fit,
+    "alpha_attribution_by_market": exposures.alpha_attribution_by_market,
+    "response_portfolios": exposures.response_portfolios,
     "alpha_attribution_weighted": exposures.alpha_attribution_weighted,
     "fund_exposures_market_weights": exposures.fund_exposures_market_weights,
     "holdings_response": response.holdings_response,
     "holdings_response_clustered": response.holdings_response_clustered,
     "holdings_response_fit": response.holdings_response_fit,
+    "stock_response": response.stock_response,
     "fixed_effects_absorb": response.fixed_effects_absorb,
     "holdings_response_alternating": response.holdings_response_alternating,
     "holdings_response_by_market": response.holdings_response_by_market,
     "holdings_response_by_year": response.holdings_response_by_year,
     "panel_snapshot": storage.panel_snapshot,
     "holdings_panel_incremental": storage.holdings_panel_incremental,
+    "holdings_panel_refresh": refresh.holdings_panel_refresh,
+    "holdings_coverage": reported.holdings_coverage,
+    "final_positions": reported.final_positions,
+    "revision_response": reported.revision_response,
     "study_results": storage.study_results,
     "holdings_stream_positions": positions.holdings_stream_positions,
 }

@@ -129,3 +129,15 @@ def attribution_sample(profile: DataFrame, y: str = "alpha", xs=ATTRIBUTION_XS)
     for x in xs:
         cond = cond & is_finite(x)
     return profile.where(cond)
+
+
+def market_shares(clean: DataFrame, exposures: DataFrame, markets) -> DataFrame:
+    """Per fund, the mean over its kept quarters of each market's share of all amounts.
+
+    A market that a quarter lacks has a share of 0; quarters whose amounts add up to nothing
+    are left out."""
+    totals = exposures.where(F.abs("total_amt") > NON_US_TOLERANCE).select("fundno", "rdate", "total_amt")
+    amounts = clean.where(F.col("market").isin(*markets)).groupBy("fundno", "rdate").agg(
+        *[F.sum(F.when(F.col("market") == m, F.col("amt"))).alias(m) for m in markets])
+    return totals.join(amounts, ["fundno", "rdate"], "left").groupBy("fundno").agg(
+        *[F.avg(F.coalesce(F.col(m) / F.col("total_amt"), F.lit(0.0))).alias(m) for m in markets])

@@ -137,8 +137,12 @@ def _components_from_matrix(a: np.ndarray) -> list[list[int]]:
 
 
 def _date_system(indexed: DataFrame, fund: str, size: int) -> np.ndarray:
-    """The matrix ``A`` from per-fund date count vectors, summed per task."""
-    counts = indexed.groupBy(fund, "__t").agg(F.count(F.lit(1)).alias("__n"))
+    """The matrix ``A`` of rows that carry their date's index ``__t``."""
+    return date_matrix(indexed.groupBy(fund, "__t").agg(F.count(F.lit(1)).alias("__n")), fund, size)
+
+
+def date_matrix(counts: DataFrame, fund: str, size: int) -> np.ndarray:
+    """The matrix ``A`` from the row count ``__n`` per fund and date, summed per task."""
     per_fund = counts.groupBy(fund).agg(F.collect_list(F.struct("__t", "__n")).alias("cells"))
 
     def partial(batches):

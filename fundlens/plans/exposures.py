@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.operators import exposures as exp_ops
-from fundlens.operators import ols
+from fundlens.operators import ols, portfolios
+from fundlens.operators.cleaning import HOME_MARKET, STUDY_MARKETS
+from fundlens.operators.returns import FACTORS
 from fundlens.plans.cleaning import clean_panel
 from fundlens.plans.reference_sql import EXPOSURE, with_ctes
 from fundlens.reuse import materialize
-from fundlens.plans.returns import factor_loadings
+from fundlens.plans.returns import excess_returns, factor_loadings
 
 ATTRIBUTION_TERMS = ["(Intercept)"] + exp_ops.ATTRIBUTION_XS
 WEIGHTED_ATTRIBUTION_TERMS = ["(Intercept)"] + exp_ops.WEIGHTED_ATTRIBUTION_XS
@@ -97,6 +99,27 @@ FROM (SELECT fundno, rdate, market, amt,
       FROM clean)""")
 
 
+def alpha_attribution_by_market(spark: SparkSession, data_dir: str,
+                                markets=STUDY_MARKETS, base: str = HOME_MARKET) -> DataFrame:
+    """Cross-fund regression of alpha on each fund's mean share in each studied market, to
+    see which market exposures go with alpha. ``base`` is the market left out."""
+    abroad = [m for m in markets if m != base]
+    clean = materialize(clean_panel(spark, data_dir))
+    shares = exp_ops.market_shares(clean, exp_ops.fund_exposures(clean), abroad)
+    profile = shares.join(factor_loadings(spark, data_dir).select("fundno", "alpha"), "fundno")
+    fit = ols.fit_ols(exp_ops.attribution_sample(profile, xs=abroad), [], "alpha", abroad)
+    return ols.coefficient_table(fit, [], ["(Intercept)", *abroad])
+
+
+def response_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns and alpha of funds sorted by how strongly they respond to EPS changes, over
+    the quarter after each report, and of the strongest minus the weakest."""
+    members = portfolios.sort_into_portfolios(fund_exposures(spark, data_dir),
+                                              ["eps_diff_sen_us", "eps_diff_sen_non_us"])
+    monthly = portfolios.portfolio_returns(members, excess_returns(spark, data_dir), FACTORS)
+    return portfolios.portfolio_alphas(materialize(monthly), FACTORS)
+
+
 __all__ = ["fund_quarter_sums", "fund_exposures", "intl_share_trend", "fund_profile",
            "alpha_attribution", "alpha_attribution_fit", "alpha_attribution_weighted",
-           "fund_exposures_market_weights"]
+           "fund_exposures_market_weights", "alpha_attribution_by_market", "response_portfolios"]

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.distributions import t_two_sided_p
+from fundlens.functions.expressions import is_finite, log_size, signed_log10
+from fundlens.operators import cleaning as clean_ops
 from fundlens.operators import fixed_effects as fe
+from fundlens.operators.cell_effects import fit_cells
 from fundlens.operators.cleaning import HOME_MARKET, STUDY_MARKETS
 from fundlens.plans.cleaning import clean_panel
+from fundlens.plans.panel import matched_positions
 from fundlens.reuse import materialize
 
 OUTCOME = "chg_amt"
@@ -128,3 +132,25 @@ def holdings_response_alternating(spark: SparkSession, data_dir: str) -> DataFra
     job fails rather than return unconverged slopes."""
     fit = response_fit(spark, data_dir, method="alternating")
     return _term_table(spark, fit, "se", fit["df_resid"])
+
+
+def stock_sample(matched: DataFrame, markets=STUDY_MARKETS, home: str = HOME_MARKET) -> DataFrame:
+    """Single positions with the outcome and regressors of the response: the rows of
+    ``matched_positions`` cleaned as the panel is, with bounds from all of them."""
+    valid = materialize(clean_ops.filter_valid_assets(matched, "assets").select(
+        "fundno", "rdate", "market", "assets", "usd_eps_diff", "usd_chg_amt"))
+    lo, hi, _ = clean_ops.trim_bounds(valid, "usd_eps_diff")
+    kept = clean_ops.restrict_markets(clean_ops.trim_to_bounds(valid, lo, hi, "usd_eps_diff"), markets)
+    is_us = (F.col("market") == home).cast("double")
+    rows = kept.select(
+        "fundno", "rdate", signed_log10("usd_chg_amt", "usd_chg_amt").alias("chg_amt"),
+        F.col("usd_eps_diff").alias("eps_diff"), is_us.alias("is_us"), log_size("assets").alias("asset"),
+        (F.col("usd_eps_diff") * is_us).alias("eps_diff:is_us"))
+    return rows.where(is_finite("chg_amt") & F.col("asset").isNotNull())
+
+
+def stock_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response regression on single stock positions instead of market averages: does a
+    fund trade a stock when that stock's forecast changes? Errors are classical."""
+    fit = fit_cells(stock_sample(matched_positions(spark, data_dir)), OUTCOME, fe.RESPONSE_TERMS)
+    return _term_table(spark, fit, "se", fit["df_resid"])

@@ -4,9 +4,11 @@ and the per-fund four-factor regressions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.operators import describe as desc_ops
 from fundlens.operators import returns as ret_ops
+from fundlens.operators.rolling import rolling_ols
 from fundlens.plans.reference_sql import RETURNS, with_ctes
 from fundlens.reuse import materialize
 from fundlens.sources.tables import read_table
@@ -92,10 +94,20 @@ ORDER BY dateff LIMIT 6""")
 def returns_preview(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """The first ``n`` fund-month returns of the link bridge by fund, date and return
     (missing returns first), for a quick look."""
-    from pyspark.sql import functions as F
     return (returns_bridge(spark, data_dir)
             .orderBy("fundno", "caldt", F.col("mret").asc_nulls_first()).limit(n))
 
 
 RETURNS_PREVIEW_SQL = with_ctes(*RETURNS, select="""
 SELECT * FROM bridge ORDER BY fundno, caldt, mret ASC NULLS FIRST LIMIT 6""")
+
+
+def rolling_fund_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's four-factor alpha and betas over the 36 months up to each month, where at
+    least 24 of them have returns, to see how performance changes over time."""
+    excess = excess_returns(spark, data_dir).withColumn("at", F.year("caldt") * 12 + F.month("caldt") - 1)
+    fits = rolling_ols(excess, "fundno", "at", "excess_ret", ret_ops.FACTORS)
+    month = F.make_date(F.floor(F.col("at") / 12).cast("int"), F.col("at") % 12 + 1, F.lit(1))
+    return fits.select("fundno", month.alias("month"),
+                       *[F.col("coef")[i].alias(name) for i, name in enumerate(ret_ops.LOADING_NAMES)],
+                       F.col("se")[0].alias("alpha_std_error"), "nobs", "months")
