@@ -50,10 +50,12 @@ def dollars_per_unit(rates: DataFrame) -> DataFrame:
     """Per ``rdate`` and ``market`` (a currency), the mean of ``1 / rate`` as ``dollars``.
 
     A mean of ``x / rate`` over every pair of a value and a rate is the mean of ``x`` times
-    this, so repeated rates count as often as they occur. ``zero_rate`` marks currencies
+    this, so repeated rates count as often as they occur. Where all are equal, ``one_rate``
+    holds that rate: dividing by it rounds once. ``zero_rate`` marks currencies
     with a rate of zero, which only matter to those who hold them.
     """
     rate = F.col("usd_to_currency_rate")
     return rates.groupBy(F.col("datadate").alias("rdate"), F.col("tocurd").alias("market")).agg(
         F.avg(F.when(rate != 0, 1 / rate)).alias("dollars"),
+        F.when(F.min(rate) == F.max(rate), F.min(rate)).alias("one_rate"),
         F.bool_or(rate == 0).alias("zero_rate"))

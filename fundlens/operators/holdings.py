@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.expressions import (STUDY_END, STUDY_START, in_window,
                                             position_value, round_half_away)
 from fundlens.operators.fx import dollars_per_unit, usd_cross_rates
-from fundlens.reuse import spread
+from fundlens.reuse import materialize, spread
 
 HOME_COUNTRY = "UNITED STATES"
 HOME_MARKET_CODE = "US"
@@ -77,9 +77,13 @@ def _of_foreign_fund_quarters(rows: DataFrame, home_code: str) -> DataFrame:
 def matched_positions(positions: DataFrame, changes: DataFrame, rates: DataFrame,
                       home_code: str = HOME_MARKET_CODE) -> DataFrame:
     """Positions of foreign fund-quarters with their forecast change and dollar rate,
-    each converted to dollars, before averaging. Every match is a row. Positions are
-    matched once; a window over each fund-quarter tells whether it is foreign."""
-    matched = _of_foreign_fund_quarters(match_forecasts(positions, changes), home_code)
+    each converted to dollars, before averaging. Every match is a row.
+
+    The foreign fund-quarters are found first and stored, from keys alone, when this is
+    called. The semi join with them leaves a large fund's quarter free to be split, as a
+    window over it would not."""
+    foreign = materialize(foreign_fund_quarters(positions, changes, home_code))
+    matched = match_forecasts(positions, changes).join(foreign, ["rdate", "fundno"], "left_semi")
     rate = rates.select(F.col("datadate").alias("rdate"), F.col("tocurd").alias("curcode"),
                         "usd_to_currency_rate")
     rated = matched.join(rate, ["rdate", "curcode"])
@@ -110,11 +114,12 @@ def holdings_panel(positions: DataFrame, changes: DataFrame, rates: DataFrame,
                      .cast("double")).otherwise(F.col("dollars"))
     priced = _of_foreign_fund_quarters(means, home_code).join(
         dollars_per_unit(rates), ["rdate", "market"]).withColumn("dollars", dollars)
+    converted = lambda mean: F.coalesce(F.col(mean) / F.nullif("one_rate", F.lit(0.0)),
+                                        F.col(mean) * F.col("dollars"))
     return priced.select(
-        "fundno", "rdate", "market",
-        round_half_away(F.col("eps_diff") * F.col("dollars"), 3).alias("eps_diff"),
-        round_half_away(F.col("amt") * F.col("dollars"), 0).alias("amt"),
-        round_half_away(F.col("chg_amt") * F.col("dollars"), 0).alias("chg_amt"),
+        "fundno", "rdate", "market", round_half_away(converted("eps_diff"), 3).alias("eps_diff"),
+        round_half_away(converted("amt"), 0).alias("amt"),
+        round_half_away(converted("chg_amt"), 0).alias("chg_amt"),
         round_half_away("asset", 0).alias("asset"))
 
 

@@ -12,8 +12,8 @@ Finding those two values does not require gathering the column into one task:
    histogram locates the values at the two ranks.
 
 The bracket holds about ``4 n / accuracy`` rows, so the only sort outside the map side
-is over that sliver. Brackets are checked to contain the wanted ranks; if one does not,
-that column falls back to Spark's exact ``percentile`` aggregate.
+is over that sliver. Brackets are checked to contain the wanted ranks; one that does not is
+widened by the counts already known, and both passes are repeated for it.
 """
 
 from __future__ import annotations
@@ -46,84 +46,69 @@ def _ranks(n: int, p: float):
     return r, lo, hi
 
 
-def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY):
-    """Exact quantiles of each column.
-
-    Returns ``{column: (n, [q for each prob])}``; quantiles are ``None`` when the
-    column has no values.
-    """
-    columns = [columns] if isinstance(columns, str) else list(columns)
-    probs = list(probs)
-    spark = df.sparkSession
-    vals = _long_values(df, columns)
-    eps = 2.0 / accuracy
-    lows = [max(0.0, p - eps) for p in probs]
-    highs = [min(1.0, p + eps) for p in probs]
-    stats = (vals.groupBy("k").agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", lows + highs, accuracy).alias("q"),
-        F.min("v").alias("lo_v"), F.max("v").alias("hi_v")).collect())
-    by_k = {r["k"]: r for r in stats}
-    result = {c: (0, [None] * len(probs)) for c in columns}
-    brackets = []
-    for k, c in enumerate(columns):
-        row = by_k.get(k)
-        if row is None or row["n"] == 0:
-            continue
-        n = int(row["n"])
-        q = row["q"]
-        for j, p in enumerate(probs):
-            _, lo, hi = _ranks(n, p)
-            low_end = row["lo_v"] if lows[j] == 0.0 else q[j]
-            high_end = row["hi_v"] if highs[j] == 1.0 else q[len(probs) + j]
-            brackets.append((k, j, float(low_end), float(high_end), lo, hi))
-    if not brackets:
-        return result
+def _look_inside(vals: DataFrame, brackets) -> dict:
+    """Per bracket ``(k, j, low, high, lo, hi)``: how many values lie below it and up to its
+    end, and the values at the ranks ``lo`` and ``hi``, or None where it doesn't hold them."""
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("j", T.IntegerType()),
                            T.StructField("L", T.DoubleType()), T.StructField("U", T.DoubleType()),
                            T.StructField("lo", T.LongType()), T.StructField("hi", T.LongType())])
-    bdf = spark.createDataFrame(brackets, schema)
+    bdf = vals.sparkSession.createDataFrame(brackets, schema)
     joined = vals.join(F.broadcast(bdf), "k").where(F.col("v") <= F.col("U"))
     inside = F.when(F.col("v") >= F.col("L"), F.col("v"))
     hist = joined.groupBy("k", "j", "lo", "hi", inside.alias("vv")).agg(F.count(F.lit(1)).alias("c"))
     w = (Window.partitionBy("k", "j").orderBy(F.col("vv").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hist = hist.withColumn("cum", F.sum("c").over(w)).withColumn("start", F.col("cum") - F.col("c"))
-    covers_lo = (F.col("start") <= F.col("lo")) & (F.col("lo") < F.col("cum"))
-    covers_hi = (F.col("start") <= F.col("hi")) & (F.col("hi") < F.col("cum"))
-    picked = (hist.where(covers_lo | covers_hi)
-              .select("k", "j", "vv", covers_lo.alias("is_lo"), covers_hi.alias("is_hi"))
-              .collect())
-    found: dict = {}
-    for r in picked:
-        slot = found.setdefault((r["k"], r["j"]), {})
-        if r["is_lo"]:
-            slot["lo"] = r["vv"]
-        if r["is_hi"]:
-            slot["hi"] = r["vv"]
-    fallback = set()
-    for k, j, _, _, _, _ in brackets:
-        slot = found.get((k, j), {})
-        if slot.get("lo") is None or slot.get("hi") is None:
-            fallback.add(k)
-    for k, c in enumerate(columns):
-        row = by_k.get(k)
-        if row is None or row["n"] == 0:
-            continue
-        n = int(row["n"])
-        if k in fallback:
-            exact = (vals.where(F.col("k") == k)
-                     .agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q"))
-                     .first()["q"])
-            result[c] = (n, [float(x) for x in exact])
-            continue
-        qs = []
-        for j, p in enumerate(probs):
-            r, lo, hi = _ranks(n, p)
-            v_lo = found[(k, j)]["lo"]
-            v_hi = found[(k, j)]["hi"]
-            qs.append(v_lo + (r - lo) * (v_hi - v_lo) if hi != lo else v_lo)
-        result[c] = (n, qs)
+    at = lambda rank: F.max(F.when((F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("cum")), F.col("vv")))
+    rows = hist.groupBy("k", "j").agg(
+        F.coalesce(F.sum(F.when(F.col("vv").isNull(), F.col("c"))), F.lit(0)).alias("below"),
+        F.sum("c").alias("upto"), at("lo").alias("lo"), at("hi").alias("hi")).collect()
+    return {(r["k"], r["j"]): r for r in rows}
+
+
+def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY,
+                    margin: float = 2.0):
+    """Exact quantiles of each column.
+
+    Returns ``{column: (n, [q for each prob])}``; quantiles are ``None`` when the
+    column has no values. Brackets reach ``margin / accuracy`` to either side of a wanted
+    probability at first, the sketch's error bound with room to spare.
+    """
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    probs = list(probs)
+    vals = _long_values(df, columns)
+    result = {c: (0, [None] * len(probs)) for c in columns}
+    # Per wanted quantile, how far its bracket reaches below and above its probability.
+    reach = {(k, j): (margin / accuracy,) * 2 for k in range(len(columns)) for j in range(len(probs))}
+    while reach:
+        wanted = list(reach)
+        ends = [(max(0.0, probs[j] - reach[k, j][0]), min(1.0, probs[j] + reach[k, j][1])) for k, j in wanted]
+        stats = {r["k"]: r for r in vals.groupBy("k").agg(
+            F.count("v").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"),
+            F.percentile_approx("v", [e for pair in ends for e in pair], accuracy).alias("q")).collect()}
+        brackets = []
+        for i, ((k, j), (low, high)) in enumerate(zip(wanted, ends)):
+            if k not in stats:
+                del reach[k, j]
+                continue
+            row = stats[k]
+            result[columns[k]] = (int(row["n"]), result[columns[k]][1])
+            brackets.append((k, j, float(row["least"] if low == 0.0 else row["q"][2 * i]),
+                             float(row["most"] if high == 1.0 else row["q"][2 * i + 1]),
+                             *_ranks(int(row["n"]), probs[j])[1:]))
+        found = _look_inside(vals, brackets) if brackets else {}
+        for k, j, _, _, lo, hi in brackets:
+            n, r = int(stats[k]["n"]), found.get((k, j))
+            if r is not None and r["lo"] is not None and r["hi"] is not None:
+                rank = _ranks(n, probs[j])[0]
+                result[columns[k]][1][j] = r["lo"] + (rank - lo) * (r["hi"] - r["lo"])
+                del reach[k, j]
+                continue
+            # Widen by twice the ranks that the bracket is known to have missed by.
+            below, upto = (r["below"], r["upto"]) if r is not None else (0, 0)
+            down, up = reach[k, j]
+            reach[k, j] = (down + 2 * max(below - lo, 0) / n + 1 / accuracy,
+                           up + 2 * max(hi + 1 - upto, 0) / n + 1 / accuracy)
     return result
 
 

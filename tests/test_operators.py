@@ -119,6 +119,20 @@ def test_exact_quantiles_match_numpy(spark, seed):
     np.testing.assert_allclose(got, np.quantile(vals, probs), rtol=0, atol=1e-12)
 
 
+def test_exact_quantiles_widen_brackets_that_miss(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    vals = np.round(rng.normal(size=4000), 2)
+    df = spark.createDataFrame([(float(v), float(-v)) for v in vals], "v double, w double").repartition(3)
+    passes, look = [], quantiles._look_inside
+    monkeypatch.setattr(quantiles, "_look_inside", lambda *a: passes.append(1) or look(*a))
+    probs = [0.0, 0.013, 0.5, 0.9, 1.0]
+    # A coarse sketch and no margin: brackets are single values, far from the wanted ranks.
+    got = quantiles.exact_quantiles(df, ["v", "w"], probs, accuracy=5, margin=0.0)
+    assert len(passes) > 1
+    np.testing.assert_allclose(got["v"][1], np.quantile(vals, probs), atol=1e-12)
+    np.testing.assert_allclose(got["w"][1], np.quantile(-vals, probs), atol=1e-12)
+
+
 def test_exact_quantiles_empty(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert quantiles.exact_quantiles(df, "v", [0.5])["v"] == (0, [None])
@@ -317,3 +331,17 @@ def test_collinear_terms_count_in_degrees_of_freedom_when_asked(spark):
     # Slope 0.7; residual sum of squares 14 - 0.7 * 7 = 9.1; x varies by 10.
     assert by_terms.se[1] == pytest.approx((9.1 / 2 / 10) ** 0.5)
     assert by_terms.coef[2] is None
+
+
+def test_a_converted_tie_rounds_away_from_zero(spark):
+    """3489847439 at 1.04 is exactly 3355622537.5."""
+    import datetime as dt
+
+    from fundlens.operators.holdings import holdings_panel
+    day = dt.date(2020, 3, 31)
+    positions = spark.createDataFrame([(day, 1, "A", 1.0, 3489847439.0, 0.0)],
+                                      "rdate date, fundno long, cusip string, assets double, amt double, chg_amt double")
+    changes = spark.createDataFrame([("A", day, "EUR", "EUR", 0.5)],
+                                    "cusip string, fpedats date, curcode string, market string, eps_diff double")
+    rates = spark.createDataFrame([(day, "EUR", 1.04)], "datadate date, tocurd string, usd_to_currency_rate double")
+    assert holdings_panel(positions, changes, rates).first()["amt"] == 3355622538.0
