@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.operators import exposures as exp_ops
 from fundlens.operators import ols, portfolios
 from fundlens.operators.cleaning import HOME_MARKET, STUDY_MARKETS
+from fundlens.operators.qr import fit_qr
 from fundlens.operators.returns import FACTORS
 from fundlens.plans.cleaning import clean_panel
 from fundlens.plans.reference_sql import EXPOSURE, with_ctes
@@ -102,12 +103,13 @@ FROM (SELECT fundno, rdate, market, amt,
 def alpha_attribution_by_market(spark: SparkSession, data_dir: str,
                                 markets=STUDY_MARKETS, base: str = HOME_MARKET) -> DataFrame:
     """Cross-fund regression of alpha on each fund's mean share in each studied market, to
-    see which market exposures go with alpha. ``base`` is the market left out."""
+    see which market exposures go with alpha. ``base`` is the market left out. Small markets
+    often rise and fall together, so the fit goes by orthogonal factors."""
     abroad = [m for m in markets if m != base]
     clean = materialize(clean_panel(spark, data_dir))
     shares = exp_ops.market_shares(clean, exp_ops.fund_exposures(clean), abroad)
     profile = shares.join(factor_loadings(spark, data_dir).select("fundno", "alpha"), "fundno")
-    fit = ols.fit_ols(exp_ops.attribution_sample(profile, xs=abroad), [], "alpha", abroad)
+    fit = fit_qr(exp_ops.attribution_sample(profile, xs=abroad), [], "alpha", abroad)
     return ols.coefficient_table(fit, [], ["(Intercept)", *abroad])
 
 

@@ -167,3 +167,34 @@ def test_market_attribution_matches_numpy(spark, sf001):
     np.testing.assert_allclose(got.estimate.astype(float), coef, rtol=1e-6, atol=1e-12)
     np.testing.assert_allclose(got.std_error.astype(float), se, rtol=1e-6)
     assert (got.nobs == len(means)).all()
+
+
+def test_orthogonal_factors_keep_digits_that_products_lose(spark):
+    from fundlens.operators import ols, qr
+    rng = np.random.default_rng(4)
+    rows = []
+    for group in (1, 2):
+        for _ in range(300):
+            a, b = rng.normal(size=2)
+            near = a + 1e-6 * b  # nearly the same regressor
+            rows.append((group, float(a), float(near), float(2 * a), float(5 + a - 2 * near + 1e-7 * rng.normal())))
+    rows += [(3, 1.0, 2.0, 2.0, 7.0), (None, 1.0, None, 2.0, 7.0)]
+    frame = spark.createDataFrame(rows, "g long, a double, near double, twice double, y double").repartition(7)
+    got = {r["g"]: r for r in qr.fit_qr(frame, ["g"], "y", ["a", "near", "twice"]).collect()}
+    lost = {r["g"]: r for r in ols.fit_ols(frame, ["g"], "y", ["a", "near", "twice"]).collect()}
+    pdf = frame.toPandas()
+    for group in (1, 2):
+        part = pdf[pdf.g == group]
+        x = np.column_stack([np.ones(300), part[["a", "near"]]])
+        want = np.linalg.lstsq(x, part.y, rcond=None)[0]
+        np.testing.assert_allclose(got[group]["coef"][:3], want, rtol=1e-7)
+        r = part.y - x @ want
+        errors = np.sqrt(r @ r / 297 * np.diag(np.linalg.inv(x.T @ x)))
+        np.testing.assert_allclose(got[group]["se"][:3], errors, rtol=1e-3)
+        assert got[group]["coef"][3] is None and (got[group]["nobs"], got[group]["rank"]) == (300, 3)
+        assert lost[group]["coef"][2] is None  # products can't tell the two apart
+    assert got[3]["coef"] == pytest.approx([7.0, None, None, None]) and got[3]["se"] == [None] * 4
+    assert set(got) == {1, 2, 3}
+    whole = qr.fit_qr(frame.where("g = 1"), [], "y", ["a", "near"]).first()
+    np.testing.assert_allclose(whole["coef"], got[1]["coef"][:3], rtol=1e-9)
+    assert qr.fit_qr(frame.limit(0), [], "y", ["a"]).count() == 0
