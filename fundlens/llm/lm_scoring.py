@@ -28,6 +28,7 @@ CLASSES = OWN_CLASSES + ENDING_CLASSES
 FEATURE_BINS = 1 << 12  # hash bins of each kind of feature
 FEATURES = 3
 COMMON_TOKENS = 100_000  # tokens whose counts every task holds; others are joined
+COUNT_STEPS = 32        # steps in which a count doubles, for the choice of those tokens
 ROUNDS = 2
 STEP_TOKENS = 8192
 END = b"\n"             # closes every text; no word contains it
@@ -59,6 +60,22 @@ def count_tokens(docs: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
+def frequent_tokens(counts: DataFrame, most: int) -> list:
+    """The rows of the most frequent tokens, at most ``most``, in falling order.
+
+    A histogram of the logarithmic counts gives the count from which that many tokens are
+    left, so only those reach the driver, and no partition sends a selection of its own.
+    """
+    step = F.floor(F.log2("count") * COUNT_STEPS).cast("int")
+    cut, left = 0, most
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        left -= r["count"]
+        if left < 0:
+            cut = r["step"] + 1
+            break
+    return sorted(counts.where(step >= cut).collect(), key=lambda r: (-r["count"], bytes(r["token"])))
+
+
 def token_class(token: bytes, own: dict[bytes, int]) -> int:
     found = own.get(token)
     return found if found is not None else OWN_CLASSES + (
@@ -174,7 +191,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS,
     counts = stored(count_tokens(training))
     whole = counts.agg(F.sum("count"), F.count("*")).first()
     total, distinct = whole[0] or 0, whole[1]
-    top = counts.orderBy(F.desc("count"), "token").limit(common_tokens).collect()
+    top = frequent_tokens(counts, common_tokens)
     names = [bytes(r["token"]) for r in top]
     own = {w: k for k, w in enumerate(names[:OWN_CLASSES])}
     model = TokenModel(
