@@ -118,11 +118,15 @@ def encode(texts: list[bytes | None], model: TokenModel):
 
 
 def class_probabilities(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    z = weights[0].take(features[0], axis=0) + bias
+    """One row per class and one column per token, which keeps every step on long rows."""
+    z = weights[0].take(features[0], axis=0)
+    other = np.empty_like(z)  # written over, since fresh memory costs more than the sums
     for k in range(1, FEATURES):
-        z += weights[k].take(features[k], axis=0)
-    np.exp(np.maximum(z - z.max(axis=1, keepdims=True), np.float32(LEAST_LOGIT)), out=z)
-    z /= z.sum(axis=1, keepdims=True)
+        z += weights[k].take(features[k], axis=0, out=other, mode="clip")
+    z = np.add(z.T, bias[:, None], order="C")
+    z -= z.max(axis=0)
+    np.exp(np.maximum(z, np.float32(LEAST_LOGIT), out=z), out=z)
+    z /= z.sum(axis=0)
     return z
 
 
@@ -130,16 +134,15 @@ def train_step(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, b
                rate: float) -> None:
     """One gradient step on a batch of tokens, in place."""
     error = class_probabilities(features, weights, bias)
-    error[np.arange(len(classes)), classes] -= 1
-    bias -= rate * error.mean(axis=0)
+    error[classes, np.arange(len(classes))] -= 1
+    bias -= rate * error.mean(axis=1)
+    total = np.empty((FEATURE_BINS, CLASSES))
     for k in range(FEATURES):
-        order = np.argsort(features[k], kind="stable")
-        bins = features[k][order]
-        new = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])
-        total = np.add.reduceat(error.take(order, axis=0), new, axis=0)
         # Mean error of the bin's tokens, damped for bins with few of them.
-        seen = np.diff(np.r_[new, len(bins)])[:, None].astype(np.float32)
-        weights[k][bins[new]] -= rate * total / (seen + 4)
+        damped = rate / (np.bincount(features[k], minlength=FEATURE_BINS) + 4)
+        for c, errors in enumerate(error):
+            np.multiply(np.bincount(features[k], errors, FEATURE_BINS), damped, out=total[:, c])
+        np.subtract(weights[k], total, out=weights[k], casting="same_kind")
 
 
 def train_round(docs: DataFrame, model: TokenModel, rate: float) -> tuple[np.ndarray, np.ndarray]:
@@ -222,7 +225,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS,
             for at in range(0, len(rows), STEP_TOKENS):
                 part = slice(at, at + STEP_TOKENS)
                 p = class_probabilities(features[:, part], model.weights, model.bias)
-                chosen[part] = p[np.arange(len(p)), classes[part]]
+                chosen[part] = p[classes[part], np.arange(p.shape[1])]
             common = ids >= 0
             ends = np.r_[0, np.cumsum(np.bincount(rows[rare], minlength=len(batch)))].astype(np.int32)
             made = {"tokens": np.bincount(rows, minlength=len(batch)),
