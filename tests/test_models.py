@@ -36,8 +36,18 @@ def test_factor_loadings_match_numpy(spark, sf001):
 
 
 def test_loadings_fit(spark, sf001):
-    fit = returns.fund_loadings_fit(spark, sf001).toPandas()
+    fit = returns.fund_loadings_fit(spark, sf001).toPandas().set_index("fundno")
     assert ((fit["r2"] <= 1) & (fit["rank"] <= 5)).all()
+    ex = returns.excess_returns(spark, sf001).toPandas().dropna(
+        subset=["excess_ret", "mktrf", "smb", "hml", "umd"])
+    for fund, g in ex.groupby("fundno"):
+        if len(g) > 5:
+            y = g["excess_ret"].values
+            _, _, res = _lstsq(np.column_stack([np.ones(len(g)), g[["mktrf", "smb", "hml", "umd"]].values]), y)
+            mine = fit.loc[fund]
+            assert (mine["nobs"], mine["rank"]) == (len(g), 5)
+            assert math.isclose(mine["r2"], 1 - res @ res / ((y - y.mean()) ** 2).sum(), rel_tol=1e-7)
+            assert math.isclose(mine["sigma"], math.sqrt(res @ res / (len(g) - 5)), rel_tol=1e-7)
 
 
 def test_alpha_attribution_matches_numpy(spark, sf001):

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from fundlens.plans import panel, storage
+import pytest
+
+from fundlens.plans import exposures, panel, response, storage
 from fundlens.streaming import positions
 from oracle import assert_same
 
@@ -63,5 +65,10 @@ def test_study_results(spark, sf001, scratch):
         ("holdings_response", t) for t in ["eps_diff", "is_us", "asset", "eps_diff:is_us"]} | {
         ("alpha_attribution", t) for t in ["(Intercept)", "eps_diff_sen_us",
                                            "eps_diff_sen_non_us", "intl_share"]}
+    # The stored tables lead to the same models as the single jobs.
+    for model, job in (("holdings_response", response.holdings_response),
+                       ("alpha_attribution", exposures.alpha_attribution)):
+        alone = {r["term"]: tuple(r)[1:] for r in job(spark, sf001).collect()}
+        assert {r["term"]: pytest.approx(tuple(r)[2:], rel=1e-7) for r in out if r["model"] == model} == alone
     written = spark.read.parquet(scratch + "/raw_panel")
     assert "rdate" in written.columns and written.count() > 0
