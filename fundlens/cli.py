@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from fundlens.plans import cleaning, exposures, panel, refresh, response, returns, storage
+from fundlens.plans import cleaning, exposures, panel, portfolios, refresh, response, returns, storage
 from fundlens.plans import positions as reported
 from fundlens.sources import tables
 from fundlens.streaming import positions
@@ -75,6 +75,9 @@ JOBS = {
     "holdings_coverage": reported.holdings_coverage,
     "final_positions": reported.final_positions,
     "revision_response": reported.revision_response,
+    "fund_flows": portfolios.fund_flows,
+    "value_change_sources": portfolios.value_change_sources,
+    "active_share": portfolios.active_share,
     "study_results": storage.study_results,
     "holdings_stream_positions": positions.holdings_stream_positions,
 }

@@ -39,7 +39,7 @@ def final_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.final_positions(read_table(spark, data_dir, "holdings"))
 
 
-_FINAL = """
+FINAL = """
 finite AS (
   SELECT fundno, rdate, cusip, fdate, if(isfinite(assets), assets, NULL) AS assets, if(isfinite(shares), shares, NULL) AS shares,
          if(isfinite(prc), prc, NULL) AS prc, if(isfinite(chg), chg, NULL) AS chg
@@ -51,7 +51,7 @@ final AS (
   FROM finite
   ORDER BY fundno, rdate, cusip, fdate DESC, shares DESC NULLS LAST, prc DESC NULLS LAST, chg DESC NULLS LAST, assets DESC NULLS LAST
 )"""
-FINAL_POSITIONS_SQL = with_ctes(*EST, _FINAL, select="SELECT * FROM final")
+FINAL_POSITIONS_SQL = with_ctes(*EST, FINAL, select="SELECT * FROM final")
 
 
 def revision_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def revision_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_response(revisions.forecast_revisions(forecasts), revisions.position_changes(final))
 
 
-REVISION_RESPONSE_SQL = with_ctes(*EST, _FINAL, """
+REVISION_RESPONSE_SQL = with_ctes(*EST, FINAL, """
 snapshots AS (
   SELECT DISTINCT ON (cusip, fpedats, statpers) cusip, fpedats, statpers, curcode, meanest FROM quarterly_eps
   ORDER BY cusip, fpedats, statpers, ticker NULLS LAST, fpi NULLS LAST, curcode NULLS LAST, meanest NULLS LAST
