@@ -1,10 +1,11 @@
 """Language-model scores by a hashed maximum-entropy model.
 
-Words fall into classes. A softmax over the classes looks at hashed features of the words
-before: the last word, the last but one (a skip feature) and both together. Within its
-class a word has its smoothed relative frequency, from counts over the whole training
-text. The softmax is trained in rounds: every task makes gradient steps over its own
-documents, and the changes are averaged.
+Words fall into classes, and those of a class into places. A softmax over the classes looks
+at hashed features of the words before: the last word, the last but one (a skip feature) and
+both together. A second softmax, over the places of the word's class, looks at the first two.
+The most frequent words have a place of their own; others share one, where each has its
+smoothed relative frequency, from counts over the whole training text. Both are trained in
+rounds: every task makes gradient steps over its own documents, and the changes are averaged.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ ENDING_CLASSES = 16    # other tokens share classes by their last two bytes
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 FEATURE_BINS = 1 << 12  # hash bins of each kind of feature
 FEATURES = 3
+PLACES = 32            # places in each of the shared classes
+OWN_PLACES = 16        # of them for the most frequent words of the class
+PLACE_BINS = 1 << 10   # hash bins of each kind of feature, for the places of one class
+PLACE_FEATURES = 2
 COMMON_TOKENS = 100_000  # tokens whose counts every task holds; others are joined
 COUNT_STEPS = 32        # steps in which a count doubles, for the choice of those tokens
 ROUNDS = 2
@@ -76,90 +81,137 @@ def frequent_tokens(counts: DataFrame, most: int) -> list:
     return sorted(counts.where(step >= cut).collect(), key=lambda r: (-r["count"], bytes(r["token"])))
 
 
-def token_class(token: bytes, own: dict[bytes, int]) -> int:
-    found = own.get(token)
-    return found if found is not None else OWN_CLASSES + (
-        token[-1] * 31 + (token[-2] if len(token) > 1 else 0)) % ENDING_CLASSES
+def token_cell(token: bytes) -> int:
+    """``class * PLACES + place`` of a token that shares its place, from its last bytes."""
+    last = (0, 0, 0, *token)[-3:]
+    return (OWN_CLASSES + (last[2] * 31 + last[1]) % ENDING_CLASSES) * PLACES + OWN_PLACES + (
+        last[0] * 7 + len(token)) % (PLACES - OWN_PLACES)
+
+
+def common_cells(names: list[bytes]) -> np.ndarray:
+    """The cells of tokens in falling order of frequency: the first have a class each, the
+    next of every other class a place each."""
+    cells, taken = np.array([token_cell(w) for w in names], np.int64), Counter()
+    for k, cell in enumerate(cells):
+        group = int(cell) // PLACES
+        if k < OWN_CLASSES:
+            cells[k] = k * PLACES
+        elif taken[group] < OWN_PLACES:
+            cells[k] = group * PLACES + taken[group]
+            taken[group] += 1
+    return cells
 
 
 @dataclass
 class TokenModel:
-    """What tasks need of the vocabulary: the common tokens with their logarithmic counts,
-    the tokens with classes of their own, and the class softmax."""
+    """What tasks need of the vocabulary: the common tokens with their cells and logarithmic
+    counts, how frequent each place is in its class, and the trained parameters."""
 
     common: dict[bytes, int]
-    classes: np.ndarray
+    cells: np.ndarray
     log_counts: np.ndarray
-    own: dict[bytes, int]
-    weights: np.ndarray
-    bias: np.ndarray
+    prior: np.ndarray       # logits, a column per shared class
+    parameters: list[np.ndarray]  # weights and bias of the classes, weights of the places
 
 
 def encode(texts: list[bytes | None], model: TokenModel):
-    """Per token of the texts: its place among the common ones or -1, its class, the
-    feature bins of its context and its text; and the uncommon tokens themselves."""
+    """Per token of the texts: its text's row, its number among the common ones or -1, its
+    cell and the feature bins of its context; and the uncommon tokens themselves."""
     lists = [tokens(t) for t in texts]
     flat = [w for words in lists for w in words]
     ids = np.fromiter(map(model.common.get, flat, repeat(-1)), np.int64, len(flat))
     rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     rare = np.flatnonzero(ids < 0)
     rare_tokens = [flat[i] for i in rare]
-    classes = model.classes[ids]
-    classes[rare] = [token_class(w, model.own) for w in rare_tokens]
+    cells = model.cells[ids]
+    cells[rare] = [token_cell(w) for w in rare_tokens]
     # A rare word is known to its successors by its class only.
-    word = np.where(ids >= 0, ids + CLASSES, classes) + 1
+    word = np.where(ids >= 0, ids + CLASSES, cells // PLACES) + 1
     last, skip = np.zeros(len(flat), np.int64), np.zeros(len(flat), np.int64)
     same = rows[1:] == rows[:-1]
     last[1:] = np.where(same, word[:-1], 0)
     skip[2:] = np.where(rows[2:] == rows[:-2], word[:-2], 0)
     bins = lambda x: ((x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)).astype(np.uint16)
     features = np.stack([bins(last), bins(skip), bins(last * 1_000_003 + skip + 7)])
-    return rows, ids, classes, features, rare, rare_tokens
+    return rows, ids, cells, features, rare, rare_tokens
 
 
-def class_probabilities(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """One row per class and one column per token, which keeps every step on long rows."""
+def softmax(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """One row per outcome and one column per token, which keeps every step on long rows."""
     z = weights[0].take(features[0], axis=0)
     other = np.empty_like(z)  # written over, since fresh memory costs more than the sums
-    for k in range(1, FEATURES):
+    for k in range(1, len(weights)):
         z += weights[k].take(features[k], axis=0, out=other, mode="clip")
-    z = np.add(z.T, bias[:, None], order="C")
+    z = np.add(z.T, bias, order="C")
     z -= z.max(axis=0)
     np.exp(np.maximum(z, np.float32(LEAST_LOGIT), out=z), out=z)
     z /= z.sum(axis=0)
     return z
 
 
-def train_step(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, bias: np.ndarray,
+def place_context(features: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which tokens are of a shared class, the number of that class, and the feature bins for
+    its places, which every class has to itself."""
+    shared = np.flatnonzero(cells >= OWN_CLASSES * PLACES)
+    group = cells[shared] // PLACES - OWN_CLASSES
+    narrow = features[:PLACE_FEATURES, shared] // np.uint16(FEATURE_BINS // PLACE_BINS)
+    return shared, group, narrow * np.uint16(ENDING_CLASSES) + group.astype(np.uint16)
+
+
+def probabilities(features: np.ndarray, cells: np.ndarray, model: TokenModel) -> np.ndarray:
+    """The probability of each token's cell: that of its class times that of its place."""
+    weights, bias, places = model.parameters
+    p = softmax(features, weights, bias[:, None])[cells // PLACES, np.arange(len(cells))]
+    shared, group, bins = place_context(features, cells)
+    p[shared] *= softmax(bins, places, model.prior[:, group])[cells[shared] % PLACES, np.arange(len(shared))]
+    return p
+
+
+def descend(weights: np.ndarray, bins: np.ndarray, error: np.ndarray, rate: float) -> None:
+    """Move the weights of the bins that occur against the mean error of their tokens, damped
+    for bins with few of them."""
+    count = np.bincount(bins, minlength=len(weights))
+    there = np.flatnonzero(count)
+    number = np.empty(len(weights), np.intp)
+    number[there] = np.arange(len(there))
+    # One sum over all outcomes, each with a range of numbers of its own.
+    numbers = number[bins] + len(there) * np.arange(len(error))[:, None]
+    total = np.bincount(numbers.ravel(), error.ravel(), len(there) * len(error)).reshape(len(error), -1)
+    weights[there] -= (total * (rate / (count[there] + 4))).T
+
+
+def train_step(features: np.ndarray, cells: np.ndarray, prior: np.ndarray, parameters: list[np.ndarray],
                rate: float) -> None:
     """One gradient step on a batch of tokens, in place."""
-    error = class_probabilities(features, weights, bias)
-    error[classes, np.arange(len(classes))] -= 1
+    weights, bias, places = parameters
+    error = softmax(features, weights, bias[:, None])
+    error[cells // PLACES, np.arange(len(cells))] -= 1
     bias -= rate * error.mean(axis=1)
-    total = np.empty((FEATURE_BINS, CLASSES))
     for k in range(FEATURES):
-        # Mean error of the bin's tokens, damped for bins with few of them.
-        damped = rate / (np.bincount(features[k], minlength=FEATURE_BINS) + 4)
-        for c, errors in enumerate(error):
-            np.multiply(np.bincount(features[k], errors, FEATURE_BINS), damped, out=total[:, c])
-        np.subtract(weights[k], total, out=weights[k], casting="same_kind")
+        descend(weights[k], features[k], error, rate)
+    shared, group, bins = place_context(features, cells)
+    if len(shared):
+        error = softmax(bins, places, prior[:, group])
+        error[cells[shared] % PLACES, np.arange(len(shared))] -= 1
+        for k in range(PLACE_FEATURES):
+            descend(places[k], bins[k], error, rate)
 
 
-def train_round(docs: DataFrame, model: TokenModel, rate: float) -> tuple[np.ndarray, np.ndarray]:
+def train_round(docs: DataFrame, model: TokenModel, rate: float) -> list[np.ndarray]:
     """One pass over all texts: each task starts from the model's weights, makes its own
     gradient steps, and the changes are averaged by the tokens behind them."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        weights, bias, seen = model.weights.copy(), model.bias.copy(), 0
+        parameters, seen = [x.copy() for x in model.parameters], 0
         for batch in blocks(batches):
-            _, _, classes, features, _, _ = encode(batch.column("text").cast(pa.binary()).to_pylist(), model)
-            for at in range(0, len(classes), STEP_TOKENS):
+            _, _, cells, features, _, _ = encode(batch.column("text").cast(pa.binary()).to_pylist(), model)
+            for at in range(0, len(cells), STEP_TOKENS):
                 part = slice(at, at + STEP_TOKENS)
-                train_step(features[:, part], classes[part], weights, bias, rate)
-            seen += len(classes)
-        change = np.concatenate([(weights - model.weights).ravel(), bias - model.bias])
+                train_step(features[:, part], cells[part], model.prior, parameters, rate)
+            seen += len(cells)
+        change = np.concatenate([(x - old).ravel() for x, old in zip(parameters, model.parameters)])
         yield pa.record_batch([pa.array([seen % SUM_TASKS]), pa.array([seen]), pa.array(
             [(change * seen).astype(np.float32).tobytes()], pa.binary())], ["part", "seen", "change"])
 
@@ -173,13 +225,14 @@ def train_round(docs: DataFrame, model: TokenModel, rate: float) -> tuple[np.nda
             yield pa.record_batch([pa.array([seen]), pa.array([total.tobytes()], pa.binary())],
                                   ["seen", "change"])
 
-    model_size = model.weights.size + model.bias.size
+    ends = np.cumsum([x.size for x in model.parameters])
+    model_size = int(ends[-1])
     changes = docs.select("text").mapInArrow(learn, "part long, seen long, change binary")
     sums = changes.repartition(SUM_TASKS, "part").mapInArrow(add, "seen long, change binary").collect()
     seen = sum(r["seen"] for r in sums)
     total = sum((np.frombuffer(r["change"]) for r in sums), np.zeros(model_size)) / max(seen, 1)
-    return (model.weights + total[:model.weights.size].reshape(model.weights.shape).astype(np.float32),
-            model.bias + total[model.weights.size:].astype(np.float32))
+    return [old + change.reshape(old.shape).astype(np.float32)
+            for old, change in zip(model.parameters, np.split(total, ends[:-1]))]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS,
@@ -188,7 +241,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS,
     train_tokens, base_score, score`` replace ``text``.
 
     ``base_score`` is the text's log10 probability under smoothed token frequencies,
-    ``score`` that under the class model. A null text counts as empty and has the end
+    ``score`` that under the model of classes and places. A null text counts as empty and has the end
     token alone. Repeated rows are scored alike.
     """
     counts = stored(count_tokens(training))
@@ -196,42 +249,35 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS,
     total, distinct = whole[0] or 0, whole[1]
     top = frequent_tokens(counts, common_tokens)
     names = [bytes(r["token"]) for r in top]
-    own = {w: k for k, w in enumerate(names[:OWN_CLASSES])}
+    cells = common_cells(names)
+    mass = cell_masses(counts, top, cells)
+    prior = np.log(np.maximum(mass, 1e-9)).reshape(CLASSES, PLACES)[OWN_CLASSES:].T
     model = TokenModel(
-        {w: k for k, w in enumerate(names)},
-        np.array([token_class(w, own) for w in names] + [0], np.int64),
-        np.log10(np.array([r["count"] for r in top] + [0]) + 0.5), own,
-        np.zeros((FEATURES, FEATURE_BINS, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
+        {w: k for k, w in enumerate(names)}, np.append(cells, 0),
+        np.log10(np.array([r["count"] for r in top] + [0]) + 0.5), prior.astype(np.float32),
+        [np.zeros((FEATURES, FEATURE_BINS, CLASSES), np.float32), np.zeros(CLASSES, np.float32),
+         np.zeros((PLACE_FEATURES, PLACE_BINS * ENDING_CLASSES, PLACES), np.float32)])
     for turn in range(rounds):
-        model.weights, model.bias = train_round(training, model, 0.5 / (turn + 1))
-
-    # Tokens and words of each class, for the frequencies within a class.
-    class_of = F.coalesce(*[F.when(F.col("token") == F.lit(w), k) for w, k in own.items()],
-                          OWN_CLASSES + (_byte(-1) * 31 + _byte(-2)) % ENDING_CLASSES)
-    sizes = np.zeros((CLASSES, 2))
-    for r in counts.groupBy(class_of.cast("int").alias("class")).agg(
-            F.sum("count").alias("n"), F.count("*").alias("v")).collect():
-        sizes[r["class"]] = r["n"], r["v"]
-    within = np.log10(sizes[:, 0] + 0.5 * (sizes[:, 1] + 1))
+        model.parameters = train_round(training, model, 0.5 / (turn + 1))
+    within = np.log10(np.maximum(mass, 1e-9))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in blocks(batches):
-            rows, ids, classes, features, rare, rare_tokens = encode(
+            rows, ids, cells, features, rare, rare_tokens = encode(
                 batch.column("text").cast(pa.binary()).to_pylist(), model)
             add = lambda x, of=rows: np.bincount(of, x, len(batch))
             chosen = np.empty(len(rows))
             for at in range(0, len(rows), STEP_TOKENS):
                 part = slice(at, at + STEP_TOKENS)
-                p = class_probabilities(features[:, part], model.weights, model.bias)
-                chosen[part] = p[classes[part], np.arange(p.shape[1])]
+                chosen[part] = probabilities(features[:, part], cells[part], model)
             common = ids >= 0
             ends = np.r_[0, np.cumsum(np.bincount(rows[rare], minlength=len(batch)))].astype(np.int32)
             made = {"tokens": np.bincount(rows, minlength=len(batch)),
                     "common": np.bincount(rows[common], minlength=len(batch)),
                     "common_logs": add(np.where(common, model.log_counts[ids], 0.0)),
-                    "class_logs": add(np.log10(chosen) - within[classes]),
+                    "class_logs": add(np.log10(chosen) - within[cells]),
                     "rare": pa.ListArray.from_arrays(ends, pa.array(rare_tokens, pa.binary()))}
             yield pa.record_batch([*[batch.column(c) for c in kept], *made.values()], [*kept, *made])
 
@@ -255,6 +301,27 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS,
         (logs + F.col("class_logs")).alias("score"))
 
 
+def cell_masses(counts: DataFrame, top: list, cells: np.ndarray) -> np.ndarray:
+    """The smoothed count of every cell: half a token more for each word in it and, where
+    words share the cell, for one not seen in training."""
+    last, second, third = _byte(-1), _byte(-2), _byte(-3)
+    cell = (OWN_CLASSES + (last * 31 + second) % ENDING_CLASSES) * PLACES + OWN_PLACES + (
+        third * 7 + F.octet_length("token")) % (PLACES - OWN_PLACES)
+    sizes = np.zeros((CLASSES * PLACES, 2))
+    for r in counts.groupBy(cell.cast("int").alias("cell")).agg(
+            F.sum("count").alias("n"), F.count("*").alias("v")).collect():
+        sizes[r["cell"]] = r["n"], r["v"]
+    # The most frequent tokens have moved from there to a cell of their own.
+    for r, own in zip(top, cells):
+        by_rule = token_cell(bytes(r["token"]))
+        if own != by_rule:
+            sizes[by_rule] -= r["count"], 1
+            sizes[own] += r["count"], 1
+    open_to_others = np.arange(CLASSES * PLACES) % PLACES >= OWN_PLACES
+    open_to_others[:OWN_CLASSES * PLACES] = False
+    return sizes[:, 0] + 0.5 * (sizes[:, 1] + open_to_others)
+
+
 def _byte(at: int):
     """A byte of ``token`` counted from its end, 0 if the token is shorter."""
     digits = F.hex("token")

@@ -271,3 +271,35 @@ def test_digest_of_kept_bytes_is_that_of_the_text_without_repeats(spark):
     kept = {r["doc_id"]: bytes(r["kept"]) for r in repeated_text.remove_repeats(frame).collect()}
     assert hashlib.sha256(kept[1]).digest() == hashlib.sha256(text.encode()).digest()
     assert kept[2] == b"new "
+
+
+def test_word_probabilities_after_any_context_sum_to_one(spark):
+    rng = np.random.default_rng(4)
+    counts = Counter({w: int(n) for w, n in zip(
+        [b"\n", "é".encode(), *(f"w{k}{'xyz'[k % 3]}".encode() for k in range(900))], rng.integers(1, 99, 902))})
+    frame = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "token binary, count long")
+    top = lm_scoring.frequent_tokens(frame, 400)
+    names = [bytes(r["token"]) for r in top]
+    assert 300 < len(names) <= 400 and min(r["count"] for r in top) > max(
+        n for w, n in counts.items() if w not in names)
+    cells = lm_scoring.common_cells(names)
+    mass = lm_scoring.cell_masses(frame, top, cells)
+    of = dict(zip(names, cells)) | {w: lm_scoring.token_cell(w) for w in counts if w not in names}
+    sums, words = np.zeros(len(mass)), np.zeros(len(mass))
+    for w, n in counts.items():
+        sums[of[w]] += n + 0.5
+        words[of[w]] += 1
+    # What a cell has beyond its words is half a token for unseen ones, where it takes any.
+    assert set(mass - sums) == {0.0, 0.5}
+    assert set(words[(mass == sums) & (sums > 0)]) == {1.0}
+
+    places, classes = lm_scoring.PLACES, lm_scoring.CLASSES
+    shape = (lm_scoring.PLACE_FEATURES, lm_scoring.PLACE_BINS * lm_scoring.ENDING_CLASSES, places)
+    prior = np.log(np.maximum(mass, 1e-9)).reshape(classes, places)[lm_scoring.OWN_CLASSES:].T
+    model = lm_scoring.TokenModel({}, cells, cells, prior, [
+        rng.normal(size=(lm_scoring.FEATURES, lm_scoring.FEATURE_BINS, classes)), rng.normal(size=classes),
+        rng.normal(size=shape)])
+    occupied = np.flatnonzero(mass)
+    for context in rng.integers(0, lm_scoring.FEATURE_BINS, (5, lm_scoring.FEATURES)).astype(np.uint16):
+        features = np.repeat(context[:, None], len(occupied), axis=1)
+        assert lm_scoring.probabilities(features, occupied, model).sum() == pytest.approx(1, abs=1e-6)
