@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import table
+from fundlens.llm.common import stored, table
 
 # (host, path, verdict): the filter list applied to crawled pages.
 PAGE_RULES = [
@@ -100,6 +100,7 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``page_id, host, path, rule, verdict``."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
-    judged = filter_urls(pages, rules).withColumnRenamed("url", "judged_url")
+    # Stored, so that the pages of one URL can be split over tasks in the join.
+    judged = stored(filter_urls(pages, rules).withColumnRenamed("url", "judged_url"))
     return pages.join(judged, pages.url.eqNullSafe(judged.judged_url)).select(
         "page_id", "host", "path", "rule", "verdict")

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.common import table
+from fundlens.llm.common import stored, table
 from fundlens.session import work_path
 
 MIN_REVISIT_BYTES = 0  # smaller payloads are written anew each time
@@ -53,7 +53,8 @@ def write_archive(captures: DataFrame, path: str,
         .alias("url"), F.unhex(F.sha2(payload, 256)).alias("address"),
         F.octet_length(payload).cast("long").alias("payload_bytes"),
         base32_sha1(payload).alias("payload_digest"))
-    firsts = digests.groupBy("address").agg(F.min("record_id").alias("first_id"))
+    # Stored, so that the captures of one payload can be split over tasks in the join.
+    firsts = stored(digests.groupBy("address").agg(F.min("record_id").alias("first_id")))
     records = digests.join(firsts, "address").withColumn("record_type", F.when(
         (F.col("payload_bytes") >= min_revisit_bytes)
         & (F.col("record_id") > F.col("first_id")), "revisit").otherwise("response"))
