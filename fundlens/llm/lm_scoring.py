@@ -11,7 +11,7 @@ rounds: every task makes gradient steps over its own documents, and the changes
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -37,7 +37,7 @@ COUNT_STEPS = 32        # steps in which a count doubles, for the choice of thos
 ROUNDS = 2
 STEP_TOKENS = 8192
 END = b"\n"             # closes every text; no word contains it
-SUM_TASKS = 8           # tasks that add up the changes of all others
+SUM_TASKS = 8           # tasks that add up the changes of all others, each a part of the parameters
 LEAST_LOGIT = -30.0     # below the best class; keeps numbers in the fast range
 
 
@@ -110,7 +110,7 @@ class TokenModel:
     common: dict[bytes, int]
     cells: np.ndarray
     log_counts: np.ndarray
-    prior: np.ndarray       # logits, a column per shared class
+    prior: np.ndarray       # logits, a row per shared class
     parameters: list[np.ndarray]  # weights and bias of the classes, weights of the places
 
 
@@ -136,7 +136,7 @@ def encode(texts: list[bytes | None], model: TokenModel):
     return rows, ids, cells, features, rare, rare_tokens
 
 
-def softmax(features: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+def softmax(features: Sequence[np.ndarray], weights: Sequence[np.ndarray], bias: np.ndarray | float) -> np.ndarray:
     """One row per outcome and one column per token, which keeps every step on long rows."""
     z = weights[0].take(features[0], axis=0)
     other = np.empty_like(z)  # written over, since fresh memory costs more than the sums
@@ -163,7 +163,7 @@ def probabilities(features: np.ndarray, cells: np.ndarray, model: TokenModel) ->
     weights, bias, places = model.parameters
     p = softmax(features, weights, bias[:, None])[cells // PLACES, np.arange(len(cells))]
     shared, group, bins = place_context(features, cells)
-    p[shared] *= softmax(bins, places, model.prior[:, group])[cells[shared] % PLACES, np.arange(len(shared))]
+    p[shared] *= softmax([*bins, group], [*places, model.prior], 0.0)[cells[shared] % PLACES, np.arange(len(shared))]
     return p
 
 
@@ -191,7 +191,7 @@ def train_step(features: np.ndarray, cells: np.ndarray, prior: np.ndarray, param
         descend(weights[k], features[k], error, rate)
     shared, group, bins = place_context(features, cells)
     if len(shared):
-        error = softmax(bins, places, prior[:, group])
+        error = softmax([*bins, group], [*places, prior], 0.0)
         error[cells[shared] % PLACES, np.arange(len(shared))] -= 1
         for k in range(PLACE_FEATURES):
             descend(places[k], bins[k], error, rate)
@@ -212,26 +212,27 @@ def train_round(docs: DataFrame, model: TokenModel, rate: float) -> list[np.ndar
                 train_step(features[:, part], cells[part], model.prior, parameters, rate)
             seen += len(cells)
         change = np.concatenate([(x - old).ravel() for x, old in zip(parameters, model.parameters)])
-        yield pa.record_batch([pa.array([seen % SUM_TASKS]), pa.array([seen]), pa.array(
-            [(change * seen).astype(np.float32).tobytes()], pa.binary())], ["part", "seen", "change"])
+        for part, values in enumerate(np.array_split(change * np.float32(seen), SUM_TASKS)):
+            yield pa.record_batch([pa.array([part]), pa.array([seen]), pa.array(
+                [values.tobytes()], pa.binary())], ["part", "seen", "change"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = 0, np.zeros(model_size)
+        seen, total = Counter(), {}
         for batch in batches:
-            for n, change in zip(batch.column("seen").to_pylist(), batch.column("change")):
-                seen += n
-                total += np.frombuffer(change.as_buffer(), np.float32)
-        if seen:
-            yield pa.record_batch([pa.array([seen]), pa.array([total.tobytes()], pa.binary())],
-                                  ["seen", "change"])
+            for part, n, change in zip(batch.column("part").to_pylist(), batch.column("seen").to_pylist(),
+                                       batch.column("change")):
+                seen[part] += n
+                total[part] = total.get(part, 0.0) + np.frombuffer(change.as_buffer(), np.float32).astype(float)
+        means = [(total[part] / max(seen[part], 1)).astype(np.float32).tobytes() for part in total]
+        yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array(means, pa.binary())], ["part", "change"])
 
-    ends = np.cumsum([x.size for x in model.parameters])
-    model_size = int(ends[-1])
     changes = docs.select("text").mapInArrow(learn, "part long, seen long, change binary")
-    sums = changes.repartition(SUM_TASKS, "part").mapInArrow(add, "seen long, change binary").collect()
-    seen = sum(r["seen"] for r in sums)
-    total = sum((np.frombuffer(r["change"]) for r in sums), np.zeros(model_size)) / max(seen, 1)
-    return [old + change.reshape(old.shape).astype(np.float32)
+    means = changes.repartition(SUM_TASKS, "part").mapInArrow(add, "part long, change binary").collect()
+    if not means:
+        return model.parameters
+    total = np.concatenate([np.frombuffer(r["change"], np.float32) for r in sorted(means)])
+    ends = np.cumsum([x.size for x in model.parameters])
+    return [old + change.reshape(old.shape)
             for old, change in zip(model.parameters, np.split(total, ends[:-1]))]
 
 
@@ -251,7 +252,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS,
     names = [bytes(r["token"]) for r in top]
     cells = common_cells(names)
     mass = cell_masses(counts, top, cells)
-    prior = np.log(np.maximum(mass, 1e-9)).reshape(CLASSES, PLACES)[OWN_CLASSES:].T
+    prior = np.log(np.maximum(mass, 1e-9)).reshape(CLASSES, PLACES)[OWN_CLASSES:]
     model = TokenModel(
         {w: k for k, w in enumerate(names)}, np.append(cells, 0),
         np.log10(np.array([r["count"] for r in top] + [0]) + 0.5), prior.astype(np.float32),

@@ -295,7 +295,7 @@ def test_word_probabilities_after_any_context_sum_to_one(spark):
 
     places, classes = lm_scoring.PLACES, lm_scoring.CLASSES
     shape = (lm_scoring.PLACE_FEATURES, lm_scoring.PLACE_BINS * lm_scoring.ENDING_CLASSES, places)
-    prior = np.log(np.maximum(mass, 1e-9)).reshape(classes, places)[lm_scoring.OWN_CLASSES:].T
+    prior = np.log(np.maximum(mass, 1e-9)).reshape(classes, places)[lm_scoring.OWN_CLASSES:]
     model = lm_scoring.TokenModel({}, cells, cells, prior, [
         rng.normal(size=(lm_scoring.FEATURES, lm_scoring.FEATURE_BINS, classes)), rng.normal(size=classes),
         rng.normal(size=shape)])
