@@ -14,24 +14,45 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.expressions import STUDY_END, STUDY_START, in_window, is_finite, round_half_away
 from fundlens.operators.holdings import HOME_COUNTRY
+from fundlens.operators.valuation import successive_reports
 
 MONEY = ["shares", "prc", "change", "assets"]
 KINDS = ["opened", "increased", "unchanged", "reduced", "closed"]
 
 
-def final_positions(holdings: DataFrame, start: dt.date = STUDY_START, end: dt.date = STUDY_END,
+def filed_positions(holdings: DataFrame, start: dt.date = STUDY_START, end: dt.date = STUDY_END,
                     country: str = HOME_COUNTRY) -> DataFrame:
+    """The rows of every filing by funds of ``country`` in the window, amended or not."""
+    return holdings.where(in_window("fdate", start, end) & (F.col("country") == country))
+
+
+def final_positions(holdings: DataFrame, start: dt.date = STUDY_START, end: dt.date = STUDY_END,
+                    country: str = HOME_COUNTRY, values=tuple(MONEY)) -> DataFrame:
     """One row per fund, report date and security: the one filed last.
 
     Ties go to the most shares, then price, change and fund size, missing values last. All
     values come from that row. ``filings`` counts the position's distinct file dates.
+    ``values`` may leave out the last of these: they only decide between rows that are equal
+    in the ones before.
     """
-    kept = holdings.where(in_window("fdate", start, end) & (F.col("country") == country))
-    finite = {c: F.when(is_finite(c), F.col(c)) for c in MONEY}
+    finite = {c: F.when(is_finite(c), F.col(c)) for c in values}
     # A null is the least value within a struct, so the largest struct has it last.
-    return kept.withColumns(finite).groupBy("fundno", "rdate", "cusip").agg(
-        F.max(F.struct("fdate", *MONEY)).alias("last"), F.count_distinct("fdate").alias("filings")).select(
-        "fundno", "rdate", "cusip", "last.fdate", "filings", "last.assets", "last.shares", "last.prc", "last.change")
+    return filed_positions(holdings, start, end, country).withColumns(finite).groupBy("fundno", "rdate", "cusip").agg(
+        F.max(F.struct("fdate", *values)).alias("last"), F.count_distinct("fdate").alias("filings")).select(
+        "fundno", "rdate", "cusip", "last.fdate", "filings",
+        *[f"last.{c}" for c in ("assets", "shares", "prc", "change") if c in values])
+
+
+def dated_positions(holdings: DataFrame, values) -> DataFrame:
+    """``fundno, rdate, cusip`` and ``values`` of the final positions, with the dates of the
+    fund's reports before and after (``previous``, ``following``).
+
+    Each report's rows are brought together once, which serves both the pick of the final
+    rows and the dates.
+    """
+    final = final_positions(holdings.repartition("fundno", "rdate"), values=values)
+    return final.select("fundno", "rdate", "cusip", *values).join(
+        successive_reports(filed_positions(holdings)), ["fundno", "rdate"])
 
 
 def forecast_revisions(filtered: DataFrame) -> DataFrame:

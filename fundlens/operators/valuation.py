@@ -45,13 +45,18 @@ def daily_dollars(fx_rates: DataFrame, holdings: DataFrame, via: str = VIA_CURRE
 
 
 def priced_positions(final: DataFrame, markets: DataFrame, daily: DataFrame,
-                     base: str = BASE_CURRENCY) -> DataFrame:
+                     base: str = BASE_CURRENCY, keep=()) -> DataFrame:
     """``fundno, rdate, cusip, market, shares, prc, dollars`` of the positions whose security
-    has a market. ``dollars`` is the worth of a unit of its currency, null if unknown."""
+    has a market, and the columns ``keep``. ``dollars`` is the worth of a unit of its
+    currency, null if unknown.
+
+    The daily rates go to every task: most positions share a few currencies and report dates,
+    and would meet in a few tasks otherwise.
+    """
     dollars = F.when(F.col("market") == base, F.lit(1.0)).otherwise(F.col("dollars"))
-    return final.select("fundno", "rdate", "cusip", "shares", "prc").join(markets, "cusip").join(
-        daily, ["rdate", "market"], "left").select(
-        "fundno", "rdate", "cusip", "market", "shares", "prc", dollars.alias("dollars"))
+    return final.select("fundno", "rdate", "cusip", "shares", "prc", *keep).join(markets, "cusip").join(
+        F.broadcast(daily), ["rdate", "market"], "left").select(
+        "fundno", "rdate", "cusip", "market", "shares", "prc", dollars.alias("dollars"), *keep)
 
 
 def successive_reports(final: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def successive_reports(final: DataFrame) -> DataFrame:
         {"previous": F.lag("rdate").over(fund), "following": F.lead("rdate").over(fund)})
 
 
-def value_change_sources(priced: DataFrame, reports: DataFrame) -> DataFrame:
+def value_change_sources(priced: DataFrame, reports: DataFrame | None = None) -> DataFrame:
     """Per fund, report and market: the dollar value at the previous report and at this one,
     and how much of the change comes from trading, prices and exchange rates.
 
@@ -69,18 +74,23 @@ def value_change_sources(priced: DataFrame, reports: DataFrame) -> DataFrame:
     and the later price; what was bought or sold counts at the later price and rate. Positions
     that only one report lists are all trade. A position that lacks its shares, price or rate
     in a report that lists it is left out of both.
+
+    ``reports`` are those of :func:`successive_reports`; without them, the positions carry
+    these dates themselves.
     """
-    held = priced.withColumn("terms", F.when(
+    dated = priced if reports is None else priced.join(reports, ["fundno", "rdate"])
+    held = dated.withColumn("terms", F.when(
         F.col("shares").isNotNull() & F.col("prc").isNotNull() & F.col("dollars").isNotNull(),
         F.struct(F.col("shares").alias("s"), F.col("prc").alias("p"), F.col("dollars").alias("x"))))
     # Every position is the later side of one pair of reports and the earlier side of the next.
     side = lambda since, until, later: F.struct(
         F.col(since).alias("prev_rdate"), F.col(until).alias("rdate"), F.lit(later).alias("later"))
-    sides = held.join(reports, ["fundno", "rdate"]).select(
+    sides = held.select(
         "fundno", "cusip", "market", "terms",
         F.inline(F.array(side("previous", "rdate", True), side("rdate", "following", False)))
     ).where("prev_rdate IS NOT NULL AND rdate IS NOT NULL")
-    pairs = sides.groupBy("fundno", "cusip", "market", "prev_rdate", "rdate").agg(
+    # A row of the result is made of one task's rows: no partial sums are exchanged.
+    pairs = sides.repartition("fundno", "rdate", "market").groupBy("fundno", "cusip", "market", "prev_rdate", "rdate").agg(
         F.max(F.when(~F.col("later"), F.col("terms"))).alias("a"), F.max(F.when(F.col("later"), F.col("terms"))).alias("b"),
         F.bool_and(F.col("terms").isNotNull()).alias("complete")).where("complete")
     value = lambda end: F.coalesce(F.col(f"{end}.s") * F.col(f"{end}.p") * F.col(f"{end}.x"), F.lit(0.0))

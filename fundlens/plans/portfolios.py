@@ -5,11 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.operators import flows, valuation
+from fundlens.operators import flows, revisions, valuation
 from fundlens.plans.positions import FINAL, final_positions
 from fundlens.plans.reference_sql import EST, RETURNS, with_ctes
 from fundlens.plans.returns import returns_bridge
-from fundlens.reuse import materialize
 from fundlens.sources.tables import read_table
 
 
@@ -39,17 +38,17 @@ SELECT fundno, rdate, prev_rdate, assets, prev_assets, ret, assets - prev_assets
 FROM compounded""")
 
 
-def _priced(spark: SparkSession, data_dir: str, final: DataFrame) -> DataFrame:
+def _priced(spark: SparkSession, data_dir: str, final: DataFrame, keep=()) -> DataFrame:
     daily = valuation.daily_dollars(read_table(spark, data_dir, "fx_rates"), read_table(spark, data_dir, "holdings"))
     return valuation.priced_positions(
-        final, valuation.security_markets(read_table(spark, data_dir, "estimates")), daily)
+        final, valuation.security_markets(read_table(spark, data_dir, "estimates")), daily, keep=keep)
 
 
 def value_change_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the change in dollar value of each fund's holdings in a market comes from
     trading, price moves and exchange rates."""
-    final = materialize(final_positions(spark, data_dir).select("fundno", "rdate", "cusip", "shares", "prc"))
-    return valuation.value_change_sources(_priced(spark, data_dir, final), valuation.successive_reports(final))
+    final = revisions.dated_positions(read_table(spark, data_dir, "holdings"), ["shares", "prc"])
+    return valuation.value_change_sources(_priced(spark, data_dir, final, keep=["previous", "following"]))
 
 
 _PRICED = """

@@ -1,8 +1,10 @@
 """Physical plans have the shape the jobs are designed for."""
 
+import re
+
 import pytest
 
-from fundlens.plans import cleaning, panel, returns
+from fundlens.plans import cleaning, panel, portfolios, returns
 
 
 def plan_text(df, capsys) -> str:
@@ -71,3 +73,24 @@ def test_positions_are_scanned_once(spark, sf001, capsys, job):
     text = plan_text(job(spark, sf001), capsys)
     scans = [line for line in text.splitlines() if line.startswith("Location") and "holdings" in line]
     assert len(scans) == 1
+
+
+def exchange_keys(df):
+    """The keys of each exchange in a plan whose joins are not turned into broadcasts by size."""
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(
+        r"hashpartitioning\(([^)]*)\)", df._jdf.queryExecution().executedPlan().toString())]
+
+
+@pytest.fixture()
+def no_auto_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_positions_do_not_meet_by_currency_and_day(spark, sf0001, no_auto_broadcast):
+    keys = exchange_keys(portfolios.value_change_sources(spark, sf0001))
+    assert {"cusip"} in keys and {"rdate", "market"} not in keys
+    # The sums of a fund's report are formed where its positions were compared.
+    assert sum({"fundno", "market"} <= k for k in keys) == 1
