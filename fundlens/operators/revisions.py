@@ -63,7 +63,8 @@ def forecast_revisions(filtered: DataFrame) -> DataFrame:
     """
     snapshot = ["cusip", "fpedats", "statpers"]
     order = [F.col(c).asc_nulls_last() for c in ("ticker", "fpi", "curcode", "meanest")]
-    first = filtered.withColumn("place", F.row_number().over(Window.partitionBy(*snapshot).orderBy(*order))) \
+    # Both windows lie within a security's period, so one exchange serves them.
+    first = filtered.repartition("cusip", "fpedats").withColumn("place", F.row_number().over(Window.partitionBy(*snapshot).orderBy(*order))) \
         .where("place = 1")
     period = Window.partitionBy("cusip", "fpedats").orderBy("statpers")
     before = F.lag(F.struct("curcode", "meanest")).over(period)
@@ -77,18 +78,23 @@ def forecast_revisions(filtered: DataFrame) -> DataFrame:
 def position_changes(final: DataFrame) -> DataFrame:
     """Per security and pair of successive reports of a fund (``since``, ``until``): how many
     positions were opened, increased, left, reduced and closed, and the summed relative
-    change. A security that a report doesn't list, or lists without shares, counts as 0."""
-    reports = final.select("fundno", "rdate").distinct()
-    fund = Window.partitionBy("fundno").orderBy("rdate")
-    reports = reports.withColumns({"previous": F.lag("rdate").over(fund), "next": F.lead("rdate").over(fund)})
-    held = final.where("shares > 0").select("fundno", "rdate", "cusip", "shares").join(reports, ["fundno", "rdate"])
-    zero = F.lit(0.0)
-    # Every holding is the later side of one pair of reports and the earlier side of the next.
-    sides = held.select("fundno", "cusip", F.explode(F.array(
-        F.struct(F.col("previous").alias("since"), F.col("rdate").alias("until"), zero.alias("before"), F.col("shares").alias("after")),
-        F.struct(F.col("rdate").alias("since"), F.col("next").alias("until"), F.col("shares").alias("before"), zero.alias("after")))).alias("s")) \
-        .select("fundno", "cusip", "s.*").where("since IS NOT NULL AND until IS NOT NULL")
-    pairs = sides.groupBy("fundno", "cusip", "since", "until").agg(F.sum("before").alias("b"), F.sum("after").alias("a"))
+    change. A security that a report doesn't list, or lists without shares, counts as 0.
+
+    The reports are those in ``final``, unless its rows carry their dates already, as
+    those of :func:`dated_positions` do.
+    """
+    dated = final if "previous" in final.columns else final.join(successive_reports(final), ["fundno", "rdate"])
+    holding = Window.partitionBy("fundno", "cusip").orderBy("rdate")
+    held = dated.where("shares > 0").select("fundno", "cusip", "rdate", "previous", "following", "shares").withColumns(
+        {"last": F.lag(F.struct("rdate", "shares")).over(holding), "next": F.lead("rdate").over(holding)})
+    kept_on = F.col("next").eqNullSafe(F.col("following"))
+    # Every holding ends one pair of reports, and begins the next if it is sold by then.
+    pairs = held.select("cusip", F.inline(F.array(
+        F.struct(F.col("previous").alias("since"), F.col("rdate").alias("until"),
+                 F.when(F.col("last.rdate") == F.col("previous"), F.col("last.shares")).otherwise(0.0).alias("b"),
+                 F.col("shares").alias("a")),
+        F.struct(F.when(~kept_on, F.col("rdate")).alias("since"), F.col("following").alias("until"),
+                 F.col("shares").alias("b"), F.lit(0.0).alias("a"))))).where("since IS NOT NULL AND until IS NOT NULL")
     kind = F.when(F.col("b") == 0, "opened").when(F.col("a") == 0, "closed").when(
         F.col("a") > F.col("b"), "increased").when(F.col("a") < F.col("b"), "reduced").otherwise("unchanged")
     relative = (F.col("a") - F.col("b")) / (F.col("a") + F.col("b"))

@@ -57,7 +57,7 @@ FINAL_POSITIONS_SQL = with_ctes(*EST, FINAL, select="SELECT * FROM final")
 def revision_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How funds change a position around each single forecast revision, by market and
     direction of the revision."""
-    final = revisions.final_positions(read_table(spark, data_dir, "holdings"))
+    final = revisions.dated_positions(read_table(spark, data_dir, "holdings"), ["shares"])
     forecasts = filter_eps_estimates(read_table(spark, data_dir, "estimates"))
     return revisions.revision_response(revisions.forecast_revisions(forecasts), revisions.position_changes(final))
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fundlens.plans import cleaning, panel, portfolios, returns
+from fundlens.plans import cleaning, panel, portfolios, positions, returns
 
 
 def plan_text(df, capsys) -> str:
@@ -94,3 +94,9 @@ def test_positions_do_not_meet_by_currency_and_day(spark, sf0001, no_auto_broadc
     assert {"cusip"} in keys and {"rdate", "market"} not in keys
     # The sums of a fund's report are formed where its positions were compared.
     assert sum({"fundno", "market"} <= k for k in keys) == 1
+
+
+def test_positions_are_exchanged_once_to_follow_them_over_time(spark, sf0001, no_auto_broadcast):
+    keys = exchange_keys(positions.revision_response(spark, sf0001))
+    assert [k for k in keys if {"fundno", "cusip"} <= k] == [{"fundno", "cusip"}]
+    assert sum({"cusip", "fpedats"} <= k and "market" not in k for k in keys) == 1
