@@ -16,8 +16,8 @@ one per date is found by concentrating out the fund effects (Wansbeek and Kaptey
 4. Broadcast ``g`` (``T`` rows), subtract it, and subtract fund means again.
 
 Alternating demeaning (for panels with many dates, where the ``T x T`` system is too
-large) repeats fund and date demeaning until the largest change is below a tolerance,
-checkpointing to keep the lineage short, and raises if it does not converge.
+large) repeats fund and date demeaning until the largest change is below a tolerance, and
+raises if it does not converge. Its rounds run on each fund's row counts per date.
 
 The regression of the absorbed outcome on the absorbed regressors has no intercept
 (Frisch-Waugh-Lovell). Classical errors use ``n - k - (funds + dates - components)``
@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from fundlens.functions.expressions import is_finite
 from fundlens.operators.ols import solve_normal
-from fundlens.reuse import BROADCAST_ROW_LIMIT, materialize
+from fundlens.reuse import materialize
 
 RESPONSE_TERMS = ["eps_diff", "is_us", "asset", "eps_diff:is_us"]
 RESIDUAL_NAMES = {"chg_amt": "chg_amt_r", "eps_diff": "eps_diff_r", "is_us": "is_us_r",
@@ -166,6 +166,29 @@ def date_matrix(counts: DataFrame, fund: str, size: int) -> np.ndarray:
     return a
 
 
+def _subtract_effects(base: DataFrame, g: np.ndarray, cols, fund: str, date: str, keep) -> DataFrame:
+    """``cols`` less their date effects ``g`` (a row per date index) and then their fund means."""
+    gdf = base.sparkSession.createDataFrame(
+        [(int(t), *[float(v) for v in g[t]]) for t in range(len(g))],
+        T.StructType([T.StructField("__t", T.IntegerType())]
+                     + [T.StructField(f"__g_{c}", T.DoubleType()) for c in cols]))
+    fw = Window.partitionBy(fund)
+    shifted = base.join(F.broadcast(gdf), "__t").select(
+        fund, date, *keep, *[(F.col(c) - F.col(f"__g_{c}")).alias(c) for c in cols])
+    return shifted.select(fund, date, *keep,
+                          *[(F.col(c) - F.avg(c).over(fw)).alias(c) for c in cols])
+
+
+def _date_sums(base: DataFrame, cols, fund: str, size: int) -> np.ndarray:
+    """Per date index, the sums of ``cols`` less their fund means."""
+    fw = Window.partitionBy(fund)
+    demeaned = base.select("__t", *[(F.col(c) - F.avg(c).over(fw)).alias(c) for c in cols])
+    sums = np.zeros((size, len(cols)))
+    for r in demeaned.groupBy("__t").agg(*[F.sum(c).alias(c) for c in cols]).collect():
+        sums[r["__t"]] = [r[c] for c in cols]
+    return sums
+
+
 def absorb_exact(sample: DataFrame, columns, fund: str = "fundno", date: str = "rdate",
                  keep=("market",), dates=None):
     """Residuals of ``columns`` on fund and date indicators, exactly.
@@ -179,12 +202,7 @@ def absorb_exact(sample: DataFrame, columns, fund: str = "fundno", date: str = "
     idx, dates = _date_index(sample, date, dates)
     size = len(dates)
     base = materialize(sample.join(F.broadcast(idx), date).repartition(fund))
-    fw = Window.partitionBy(fund)
-    demeaned = base.select(fund, "__t", *[(F.col(c) - F.avg(c).over(fw)).alias(c) for c in cols])
-    bsum = demeaned.groupBy("__t").agg(*[F.sum(c).alias(c) for c in cols]).collect()
-    b = np.zeros((size, len(cols)))
-    for r in bsum:
-        b[r["__t"]] = [r[c] for c in cols]
+    b = _date_sums(base, cols, fund, size)
     a = _date_system(base, fund, size)
     off = a.copy()
     np.fill_diagonal(off, 0.0)
@@ -193,15 +211,7 @@ def absorb_exact(sample: DataFrame, columns, fund: str = "fundno", date: str = "
     free = [t for comp in comps for t in comp[1:]]
     if free:
         g[free] = np.linalg.solve(a[np.ix_(free, free)], b[free])
-    spark = sample.sparkSession
-    gdf = spark.createDataFrame(
-        [(int(t), *[float(v) for v in g[t]]) for t in range(size)],
-        T.StructType([T.StructField("__t", T.IntegerType())]
-                     + [T.StructField(f"__g_{c}", T.DoubleType()) for c in cols]))
-    shifted = base.join(F.broadcast(gdf), "__t").select(
-        fund, date, *keep, *[(F.col(c) - F.col(f"__g_{c}")).alias(c) for c in cols])
-    resid = shifted.select(fund, date, *keep,
-                           *[(F.col(c) - F.avg(c).over(fw)).alias(c) for c in cols])
+    resid = _subtract_effects(base, g, cols, fund, date, keep)
     info = dict(_sample_stats(base, fund, cols), dates=size, components=len(comps))
     return resid, info
 
@@ -231,46 +241,66 @@ def connected_components(edges: DataFrame, left: str, right: str, max_iter: int
     raise RuntimeError("connected components did not converge")
 
 
+def _pass_on(per_fund: DataFrame, step: np.ndarray) -> np.ndarray:
+    """What remains per date, in sum over its rows, of the date effects ``step`` once each
+    fund's mean of them is taken out of its rows. One job, summed per task."""
+    size, width = step.shape
+
+    def partial(batches):
+        acc = np.zeros((size, width))
+        for pdf in batches:
+            ts, ns = np.concatenate(pdf["ts"].values), np.concatenate(pdf["ns"].values).astype(float)
+            of = np.repeat(np.arange(len(pdf)), pdf["ts"].map(len))
+            for j in range(width):
+                mean = np.bincount(of, ns * step[ts, j]) / np.bincount(of, ns)
+                acc[:, j] += np.bincount(ts, ns * mean[of], minlength=size)
+        at = np.nonzero(acc.any(axis=1))[0]
+        yield pd.DataFrame({"t": at.astype("int32")} | {f"v{j}": acc[at, j] for j in range(width)})
+
+    names = [f"v{j}" for j in range(width)]
+    rows = per_fund.mapInPandas(partial, ", ".join(["t int", *[f"{v} double" for v in names]])).groupBy("t").agg(
+        *[F.sum(v).alias(v) for v in names]).collect()
+    out = np.zeros((size, width))
+    for r in rows:
+        out[r["t"]] = [r[v] for v in names]
+    return out
+
+
 def absorb_alternating(sample: DataFrame, columns, fund: str = "fundno", date: str = "rdate",
-                       keep=("market",), tol: float = 1e-12, max_iter: int = 10_000,
-                       checkpoint_every: int = 5):
+                       keep=("market",), tol: float = 1e-12, max_iter: int = 10_000):
     """Residuals of ``columns`` on fund and date indicators by alternating demeaning.
 
-    Each round subtracts fund means (a window on fund-partitioned data) and then date
-    means (a grouped aggregate of one row per date, broadcast back when the date count
-    allows). Rounds
-    continue until the largest absolute change of any value is below ``tol`` times the
-    largest absolute value; otherwise ``RuntimeError`` is raised.
+    Each round subtracts fund means and then date means. After the first, a value only
+    changes by means of what the round before subtracted, and these depend on nothing but
+    the fund's and the date's row counts. So the rounds run on one row per fund, one job
+    each, and the sum of all date means is subtracted from the columns once.
+
+    Rounds continue until no value can change by more than ``tol`` times the largest
+    absolute value; otherwise ``RuntimeError`` is raised. Rows with a missing date are left
+    out.
     """
     cols = [_safe(c) for c in columns]
-    base = materialize(sample.select(fund, date, *keep, *cols).repartition(fund))
+    idx, dates = _date_index(sample, date)
+    size = len(dates)
+    base = materialize(sample.select(fund, date, *keep, *cols).join(F.broadcast(idx), date).repartition(fund))
     scale = base.agg(F.greatest(*[F.max(F.abs(c)) for c in cols]).alias("m")).first()["m"] or 1.0
-    fw = Window.partitionBy(fund)
-    n_dates = int(base.select(date).distinct().count())
-    small_dates = n_dates <= BROADCAST_ROW_LIMIT
-    cur, held = base, None
+    counts = materialize(base.groupBy(fund, "__t").agg(F.count(F.lit(1)).alias("__n")))
+    per_fund = materialize(counts.groupBy(fund).agg(F.collect_list(F.struct("__t", "__n")).alias("cells")).select(
+        F.col("cells.__t").alias("ts"), F.col("cells.__n").alias("ns")))
+    rows = np.ones((size, 1))
+    for r in counts.groupBy("__t").agg(F.sum("__n").alias("n")).collect():
+        rows[r["__t"]] = r["n"]
+    step = _date_sums(base, cols, fund, size) / rows
+    g, before = np.zeros_like(step), np.inf
     for it in range(1, max_iter + 1):
-        fdm = cur.select(fund, date, *keep,
-                         *[F.col(c).alias(f"__o_{c}") for c in cols],
-                         *[(F.col(c) - F.avg(c).over(fw)).alias(c) for c in cols])
-        dmeans = fdm.groupBy(date).agg(*[F.avg(c).alias(f"__d_{c}") for c in cols])
-        nxt = fdm.join(F.broadcast(dmeans) if small_dates else dmeans, date).select(
-            fund, date, *keep, *[f"__o_{c}" for c in cols],
-            *[(F.col(c) - F.col(f"__d_{c}")).alias(c) for c in cols])
-        nxt = materialize(nxt) if it % checkpoint_every == 0 else nxt.cache()
-        delta = nxt.agg(F.greatest(*[F.max(F.abs(F.col(c) - F.col(f"__o_{c}")))
-                                     for c in cols]).alias("d")).first()["d"] or 0.0
-        if held is not None:
-            held.unpersist()
-        cur, held = nxt.select(fund, date, *keep, *cols), nxt
-        if delta <= tol * scale:
-            edges = base.select(fund, date)
-            info = dict(_sample_stats(base, fund, cols),
-                        dates=n_dates,
-                        components=connected_components(edges, fund, date), iterations=it)
-            out = materialize(cur)
-            held.unpersist()
-            return out, info
+        g += step
+        # A fund's mean is at most the largest date mean of the round before.
+        largest = np.abs(step).max(initial=0.0)
+        if before + largest <= tol * scale:
+            info = dict(_sample_stats(base, fund, cols), dates=size,
+                        components=connected_components(counts, fund, "__t"), iterations=it)
+            return _subtract_effects(base, g, cols, fund, date, keep), info
+        before, step = largest, _pass_on(per_fund, step) / rows
     raise RuntimeError(f"alternating demeaning did not converge in {max_iter} rounds")
 
 

@@ -208,3 +208,14 @@ def test_exact_absorption_on_unbalanced_panel(spark):
 def test_alternating_fails_when_not_converged(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
         fe.absorb_alternating(_small_panel(spark), ["y", "x"], keep=(), max_iter=2)
+
+
+def test_a_round_of_alternating_demeaning_is_one_small_query(spark):
+    tracker, runs = spark.sparkContext.statusTracker(), {}
+    for tol in (1e-3, 1e-12):
+        spark.sparkContext.setJobGroup(f"demeaning to {tol}", "")
+        _, info = fe.absorb_alternating(_small_panel(spark), ["y", "x"], keep=(), tol=tol)
+        runs[tol] = info["iterations"], len(tracker.getJobIdsForGroup(f"demeaning to {tol}"))
+    spark.sparkContext.setJobGroup("", "")
+    rounds, jobs = (b - a for a, b in zip(runs[1e-3], runs[1e-12]))
+    assert rounds > 5 and jobs <= 3 * rounds
